@@ -6,6 +6,8 @@ expressions depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,5 +37,14 @@ def week_start(ts: Column) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """``ts`` truncated to the hour, still a wall-clock time."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """``ts`` truncated to the hour, still a wall-clock time.
+
+    Built from the calendar parts, so no session time zone (and no clock
+    change) can move it, unlike ``date_trunc`` which returns a zoned timestamp.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal that no session or process time zone shifts."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import calendar_date, duration_seconds, hour_start, week_start
+from cabflow.functions.time import calendar_date, duration_seconds, hour_start, ntz_literal, week_start
 from cabflow.operators.attach import sized_for_join
 from cabflow.schema import DROPOFF, PICKUP
 
@@ -62,8 +62,8 @@ def zone_hour_series(
     The hour grid is generated per zone with ``sequence`` (no cross join);
     counts are aggregated first and joined onto the grid.
     """
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz_literal(start)
+    hi = ntz_literal(end)
     grid = zones.select(
         "LocationID", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )

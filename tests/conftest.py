@@ -41,7 +41,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        # A zone with clock changes: wall-clock results must not depend on it.
+        .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
