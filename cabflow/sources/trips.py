@@ -70,7 +70,8 @@ def read_trip_files(
     Files are grouped by their footer schema; each group is read in one scan,
     made canonical and the groups are unioned, so Spark never has to merge
     incompatible Parquet types.  ``source_file`` is taken from the file's own
-    column when present, else from ``source_names`` (path to key) or the path.
+    column when present, else from ``source_names`` (path to key) or the path
+    itself.
 
     Returns the trips (or None when nothing was readable) and a list of
     ``(path, reason)`` for files that could not be read.
@@ -89,18 +90,19 @@ def read_trip_files(
             continue
         groups.setdefault(schema.simpleString(), []).append(path)
     frames = []
+    names = source_names or {}
     for group_paths in groups.values():
         raw = spark.read.parquet(*group_paths)
         if "source_file" not in {f.name.lower() for f in raw.schema.fields}:
-            mapping = source_names or {}
-            path_col = F.col("_metadata.file_path")
-            key = F.coalesce(
-                F.element_at(F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv]), path_col)
-                if mapping
-                else F.lit(None).cast("string"),
-                path_col,
-            )
-            raw = raw.withColumn("source_file", key)
+            # Files of one layout that carry no key column: each is read with
+            # its key as a literal (a micro-batch holds a bounded number).
+            parts = [
+                spark.read.parquet(p).withColumn("source_file", F.lit(names.get(p, p)))
+                for p in group_paths
+            ]
+            raw = parts[0]
+            for part in parts[1:]:
+                raw = raw.unionByName(part)
         frames.append(canonical_trips(raw))
     if not frames:
         return None, rejects
