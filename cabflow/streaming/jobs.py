@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cabflow.operators.arrivals import INGEST_PREFIX, notice_records
 from cabflow.operators.attach import sized_for_join
-from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS, TRIP_SCHEMA
+from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS
 from cabflow.session import scratch_dir
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.streaming.sinks import (
@@ -92,20 +92,25 @@ def stream_vendor_running_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedupe_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
-    """Emit each distinct trip once, the first copy seen; later copies are dropped.
+    """One row per distinct trip: the first copy in stream order.
 
-    Streaming deduplication keeps one state entry per distinct trip in the
-    state store, so a copy arriving from a later file, batch or run after a
-    restart is never emitted again.
+    Copies of a trip differ only in ``source_file``, so the stream keeps, per
+    trip, the source file of its earliest copy by ``_stream_order`` (table,
+    row position) in checkpointed state.  A later copy, in a later file,
+    batch or run after a restart, never replaces it; the result after any
+    batch is the last update per trip.
     """
-    first = trips.select(*TRIP_COLUMN_NAMES).dropDuplicates(TRIP_IDENTITY_COLUMNS)
-    run_until_caught_up(first, checkpoint, changelog_writer(dest), output_mode="append")
-    return read_changelog(trips.sparkSession, dest, TRIP_SCHEMA).select(*TRIP_COLUMN_NAMES)
+    first = trips.groupBy(*TRIP_IDENTITY_COLUMNS).agg(
+        F.min_by(F.col("source_file"), F.col("_stream_order")).alias("source_file")
+    )
+    schema = _aggregate_to_changelog(first, checkpoint, dest)
+    log = read_changelog(trips.sparkSession, dest, schema)
+    return latest_per_key(log, TRIP_IDENTITY_COLUMNS, ["source_file"]).select(*TRIP_COLUMN_NAMES)
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, dest = _folders(spark, "stream-dedupe")
-    return dedupe_stream(trip_stream(spark, data_dir), checkpoint, dest)
+    return dedupe_stream(trip_stream(spark, data_dir, with_order=True), checkpoint, dest)
 
 
 def zone_enrichment_stream(trips: DataFrame, zones: DataFrame, checkpoint: str, dest: str) -> DataFrame:

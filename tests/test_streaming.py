@@ -29,14 +29,27 @@ def test_matches_reference(spark, mid_dir, name):
     assert_same_rows(got, duck(mid_dir, reference_sql(name)))
 
 
-def test_stream_dedupe_keeps_one_copy_per_trip(spark, mid_dir):
+def test_stream_dedupe_keeps_first_copy_in_stream_order(spark, mid_dir):
     got = jobs.stream_dedupe_trips(spark, mid_dir)
-    expected = duck(mid_dir, reference_sql("dedupe_trips"))
-    assert got.count() == len(expected.rows)
-    ident = got.select(*TRIP_IDENTITY_COLUMNS)
-    assert ident.distinct().count() == got.count()
-    trips = load_trip_tables(spark, mid_dir)
-    assert got.subtract(trips.select(*got.columns)).count() == 0
+    # Stream order: every trip_records row before every legacy row, each in stored order.
+    sql = f"""
+    WITH o AS (
+      SELECT *, 0 AS tbl FROM (SELECT * REPLACE (CAST(VendorID AS BIGINT) AS VendorID),
+             file_row_number FROM read_parquet('{mid_dir}/trip_records.parquet', file_row_number=true))
+      UNION ALL BY NAME
+      SELECT *, 1 AS tbl FROM (SELECT * EXCLUDE (Airport_fee) REPLACE (
+               CAST(VendorID AS BIGINT) AS VendorID,
+               TRY_CAST(trim(passenger_count) AS DOUBLE) AS passenger_count,
+               CAST(RatecodeID AS DOUBLE) AS RatecodeID, CAST(PULocationID AS BIGINT) AS PULocationID,
+               CAST(DOLocationID AS BIGINT) AS DOLocationID,
+               CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge),
+             CAST(Airport_fee AS DOUBLE) AS airport_fee
+             FROM read_parquet('{mid_dir}/trip_records_legacy.parquet', file_row_number=true))
+    )
+    SELECT {", ".join(TRIP_IDENTITY_COLUMNS)}, arg_min(source_file, (tbl, file_row_number)) AS source_file
+    FROM o GROUP BY ALL
+    """
+    assert_same_rows(got, duck(mid_dir, sql))
 
 
 def test_restart_does_not_double_count(spark, odd_dir, scratch):
