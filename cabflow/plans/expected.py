@@ -1,8 +1,8 @@
-"""Reference SQL that states what a query returns, for checking it on DuckDB.
+"""Expected SQL that states what a query returns, for checking it on DuckDB.
 
 Each ``sql/<name>.sql`` file is the body of one query over the raw landed
 tables.  Bodies may refer to ``trips``, the canonical union of both trip
-layouts defined once in ``sql/canonical_trips.sql``; :func:`reference_sql`
+layouts defined once in ``sql/canonical_trips.sql``; :func:`expected_sql`
 prepends it as a common table expression.
 """
 
@@ -17,7 +17,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "canonical_trips")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     if "trips" not in body.replace("trip_records", ""):
         return body

@@ -1,11 +1,11 @@
-"""The two per-file enrichment jobs and their summaries against reference SQL."""
+"""The two per-file enrichment jobs and their summaries against expected SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from cabflow.plans import trips as plans
-from cabflow.plans.reference import reference_sql
+from cabflow.plans.expected import expected_sql
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -33,11 +33,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     got = getattr(plans, name)(spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql(name)))
+    assert_same_rows(got, duck(mid_dir, expected_sql(name)))
 
 
-def test_normalize_types_matches_reference(spark, mid_dir):
+def test_normalize_types_matches_expected_sql(spark, mid_dir):
     got = plans.normalize_legacy_types(spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql("normalize_types")))
+    assert_same_rows(got, duck(mid_dir, expected_sql("normalize_types")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.arrivals import arrival_manifest
 from cabflow.plans import publish as plans
-from cabflow.plans.reference import reference_sql
+from cabflow.plans.expected import expected_sql
 from cabflow.sources import sinks
 from cabflow.sources.trips import load_trip_tables
 from tests.oracle import assert_same_rows, duck
@@ -23,9 +23,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     got = CASES[name](spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql(name)))
+    assert_same_rows(got, duck(mid_dir, expected_sql(name)))
 
 
 def _notice(bucket: str, key: str) -> str:

@@ -1,4 +1,4 @@
-"""Validation queries against reference SQL, plus properties of dedupe and quarantine."""
+"""Validation queries against expected SQL, plus properties of dedupe and quarantine."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import quality
 from cabflow.plans import quality as plans
-from cabflow.plans.reference import reference_sql
+from cabflow.plans.expected import expected_sql
 from cabflow.sources.trips import load_trip_tables
 from tests.oracle import assert_same_rows, duck
 
@@ -25,9 +25,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     got = getattr(plans, name)(spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql(name)))
+    assert_same_rows(got, duck(mid_dir, expected_sql(name)))
 
 
 def test_dedupe_is_idempotent(spark, odd_dir):

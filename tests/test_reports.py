@@ -1,11 +1,11 @@
-"""Reporting and window queries against reference SQL."""
+"""Reporting and window queries against expected SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from cabflow.plans import reports as plans
-from cabflow.plans.reference import reference_sql
+from cabflow.plans.expected import expected_sql
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -31,6 +31,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     got = getattr(plans, name)(spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql(name)))
+    assert_same_rows(got, duck(mid_dir, expected_sql(name)))

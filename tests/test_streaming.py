@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.plans.reference import reference_sql
+from cabflow.plans.expected import expected_sql
 from cabflow.schema import TRIP_IDENTITY_COLUMNS
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.sources.trips import load_trip_tables
@@ -24,9 +24,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     got = CASES[name](spark, mid_dir)
-    assert_same_rows(got, duck(mid_dir, reference_sql(name)))
+    assert_same_rows(got, duck(mid_dir, expected_sql(name)))
 
 
 def test_stream_dedupe_keeps_first_copy_in_stream_order(spark, mid_dir):
