@@ -4,9 +4,14 @@ A summary of trips is small when its keys are coarse (vendor per file) and
 grows with the data when they are fine (zone and hour per file).  Before the
 join the summary is materialised in the shared checkpoint folder, which cuts
 its lineage and gives its exact row count.  Only a summary whose estimated
-size is within the session's broadcast threshold is broadcast; a larger one
-is joined with a shuffle join, where adaptive execution splits skewed keys.
-The large trip side is therefore never shuffled when the summary is small.
+size is within the session's broadcast threshold is broadcast, so the large
+trip side is never shuffled when the summary is small.
+
+A larger summary is joined with a salted shuffle join.  The summary knows how
+many trips each key covers, so hot keys (one vendor holding most of a huge
+file) are found exactly: their trips are spread over several salt buckets and
+their summary row is copied into each bucket.  Trips with a NULL key never
+match and are spread by a hash instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +26,9 @@ from cabflow.session import checkpoint_root
 
 _DEFAULT_BUDGET = 10 * 1024 * 1024
 
+# Trips one task should take for a single key in a salted join.
+ROWS_PER_TASK = 2_000_000
+
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
           "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
@@ -77,6 +85,64 @@ def non_null_keys(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    except ValueError:
+        return 200
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    key_rows: DataFrame | None = None,
+    rows_per_task: int | None = None,
+) -> DataFrame:
+    """Left-join ``right`` (one row per key, no NULL keys) onto ``left`` by shared ``keys``.
+
+    ``key_rows`` gives the number of left rows per key (``keys..., _rows``);
+    without it the counts are aggregated from ``left``.  A key with more than
+    ``rows_per_task`` rows gets ``ceil(rows / rows_per_task)`` salt buckets:
+    its left rows pick a bucket by a hash of the row and its right row is
+    copied into every bucket.  Hot keys are at most ``total / rows_per_task``,
+    so their table is small and is broadcast after a size check.  Left rows
+    with a NULL key are spread over the shuffle partitions by the same hash.
+    """
+    keys = list(keys)
+    spark = left.sparkSession
+    rows_per_task = rows_per_task or ROWS_PER_TASK
+    if key_rows is None:
+        key_rows = left.where(non_null_keys(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = F.ceil(F.col("_rows") / F.lit(float(rows_per_task))).cast("int")
+    hot = pin(key_rows.where(F.col("_rows") > rows_per_task).select(*keys, buckets.alias("_buckets")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left.join(right, keys, "left")
+    hot_b = F.broadcast(hot) if fits_broadcast(n_hot, hot.schema, spark) else hot
+    row_hash = F.abs(F.xxhash64(*[F.col(c) for c in left.columns]))
+    spread = _shuffle_partitions(spark)
+    salted_left = (
+        left.join(hot_b, keys, "left")
+        .withColumn(
+            "_salt",
+            F.when(~non_null_keys(keys), F.pmod(row_hash, F.lit(spread)) + 1)
+            .when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
+            .otherwise(F.lit(0))
+            .cast("long"),
+        )
+        .drop("_buckets")
+    )
+    salted_right = (
+        right.join(hot_b, keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+        .withColumn("_salt", F.col("_salt").cast("long"))
+        .drop("_buckets")
+    )
+    joined = salted_left.join(salted_right, keys + ["_salt"], "left").drop("_salt")
+    return joined.select(*left.columns, *[c for c in right.columns if c not in keys])
+
+
 def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str] | dict[str, str]) -> DataFrame:
     """Left-join one summary row per key onto every row of ``df``.
 
@@ -88,9 +154,23 @@ def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str] | dict[str, st
         left_keys, right_keys = list(keys), list(keys.values())
     else:
         left_keys = right_keys = list(keys)
-    right = sized_for_join(summary.where(non_null_keys(right_keys)))
+    pinned = pin(summary.where(non_null_keys(right_keys)))
+    small = fits_broadcast(pinned.count(), pinned.schema, pinned.sparkSession)
+    right = F.broadcast(pinned) if small else pinned
     if not isinstance(keys, dict):
-        return df.join(right, left_keys, "left")
+        if small:
+            return df.join(right, left_keys, "left")
+        return salted_left_join(df, right, left_keys)
+    if not small:
+        # Join on the left names, then restore the right key columns (set only
+        # where a summary row matched) so both strategies give the same output.
+        marked = right.withColumn("_matched", F.lit(True))
+        renamed = marked.withColumnsRenamed(dict(zip(right_keys, left_keys)))
+        joined = salted_left_join(df, renamed, left_keys)
+        restored = {rk: F.when(F.col("_matched"), F.col(lk)) for lk, rk in zip(left_keys, right_keys)}
+        values = [c for c in right.columns if c not in right_keys]
+        out = joined.withColumns(restored)
+        return out.select(*df.columns, *[c for c in right.columns if c in right_keys or c in values])
     cond = None
     for lk, rk in zip(left_keys, right_keys):
         term = df[lk] == right[rk]
@@ -120,7 +200,8 @@ def attach_many(
     for _, aggs in specs:
         agg_exprs += [a.alias(n) for n, a in aggs.items()]
     gid = F.grouping_id(*[F.col(k) for k in all_keys]).alias("_gid")
-    fused = df.groupingSets([list(k) for k, _ in specs], *all_keys).agg(*agg_exprs, gid)
+    rows = F.count(F.lit(1)).alias("_rows")
+    fused = df.groupingSets([list(k) for k, _ in specs], *all_keys).agg(*agg_exprs, rows, gid)
     pinned = pin(fused)
     sizes = {r["_gid"]: r["count"] for r in pinned.groupBy("_gid").count().collect()}
     spark = df.sparkSession
@@ -130,10 +211,10 @@ def attach_many(
         for i, k in enumerate(all_keys):
             if k not in keys:
                 bit_id |= 1 << (len(all_keys) - 1 - i)
-        part = pinned.where((F.col("_gid") == bit_id) & non_null_keys(keys)).select(
-            *keys, *aggs.keys()
-        )
-        if fits_broadcast(sizes.get(bit_id, 0), part.schema, spark):
-            part = F.broadcast(part)
-        out = out.join(part, list(keys), "left")
+        part = pinned.where((F.col("_gid") == bit_id) & non_null_keys(keys))
+        values = part.select(*keys, *aggs.keys())
+        if fits_broadcast(sizes.get(bit_id, 0), values.schema, spark):
+            out = out.join(F.broadcast(values), list(keys), "left")
+        else:
+            out = salted_left_join(out, values, keys, key_rows=part.select(*keys, "_rows"))
     return out
