@@ -27,3 +27,9 @@ def file_month(path: Column) -> Column:
     """First day of the month a trip file is named for, NULL if it names none."""
     ym = F.regexp_extract(path, TRIP_FILE_MONTH_PATTERN, 1)
     return F.when(ym != "", F.to_date(F.concat(ym, F.lit("-01"))))
+
+
+def bucket_of(uri: Column) -> Column:
+    """The bucket (authority) of an object URI such as ``s3a://bucket/key``, NULL for plain paths."""
+    host = F.regexp_extract(uri, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]+)/", 1)
+    return F.when(host != "", host)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cabflow.functions.paths import file_name
 from cabflow.operators import enrich, features, summaries
+from cabflow.operators.lineage import with_lineage
 from cabflow.operators.lookup import with_zone_names
 from cabflow.operators.normalize import normalize_types
 from cabflow.sources.tables import read_table, read_taxi_zones
@@ -70,9 +69,7 @@ def zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the landing bucket and the file name of its landed object."""
-    return trips(spark, data_dir).withColumns(
-        {"bucket": F.lit(LANDING_BUCKET), "file_name": file_name(F.col("source_file"))}
-    )
+    return with_lineage(trips(spark, data_dir), "source_file", bucket=LANDING_BUCKET)
 
 
 def vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

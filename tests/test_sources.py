@@ -71,3 +71,18 @@ def test_attach_with_mapped_keys(spark):
     got = sorted((r["d"], r["s"]) for r in out.collect())
     assert got == [(1.0, 5.0), (2.0, None), (3.0, None), (4.0, None)]
     assert out.schema["s"].dataType == T.DoubleType()
+
+
+def test_lineage_from_uri_and_landed_path(spark, scratch):
+    from cabflow.operators.lineage import with_landed_path, with_lineage
+
+    df = spark.createDataFrame(
+        [("s3a://lake/data/ingest/yellow_tripdata_2024-04-000-03 (1).parquet",), ("data/ingest/x.parquet",)],
+        "p string",
+    )
+    got = {r["file_name"]: r["bucket"] for r in with_lineage(df, "p").collect()}
+    assert got == {"x.parquet": None, "yellow_tripdata_2024-04-000-03 (1).parquet": "lake"}
+    dest = os.path.join(scratch, "a b+c.parquet")
+    spark.range(3).coalesce(1).write.parquet(dest)
+    paths = {r[0] for r in with_landed_path(spark.read.parquet(dest)).select("landed_path").collect()}
+    assert len(paths) == 1 and "a b+c.parquet/" in paths.pop()
