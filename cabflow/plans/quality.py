@@ -22,6 +22,12 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_trips(load_trip_tables(spark, data_dir))
 
 
+def dedupe_removed_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, rows kept by deduplication and rows removed as repeats."""
+    trips = load_trip_tables(spark, data_dir)
+    return quality.removed_per_file(trips, quality.dedupe_trips(trips))
+
+
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cross_file_duplicates(load_trip_tables(spark, data_dir))
 

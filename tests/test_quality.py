@@ -21,6 +21,7 @@ CASES = [
     "speed_outliers",
     "orphan_zone_ids",
     "type_drift_report",
+    "dedupe_removed_per_file",
 ]
 
 

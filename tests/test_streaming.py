@@ -20,6 +20,7 @@ CASES = {
     "stream_zone_enrichment": jobs.stream_zone_enrichment,
     "stream_arrival_manifest": jobs.stream_arrival_manifest,
     "incremental_ingest": ingest.incremental_ingest,
+    "ingest_rejects": ingest.ingest_rejects,
 }
 
 
