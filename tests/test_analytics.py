@@ -114,3 +114,10 @@ def test_components_match_union_find(spark, mid_dir):
     for z in ids:
         sizes[comp[z]] = sizes.get(comp[z], 0) + 1
     assert got == {z: (min(y for y in ids if comp[y] == comp[z]), sizes[comp[z]]) for z in ids}
+
+
+def test_top_pairs_match_expected_sql(spark, mid_dir):
+    from cabflow.plans.expected import expected_sql
+    from tests.oracle import assert_same_rows, duck
+
+    assert_same_rows(plans.approx_top_od_pairs(spark, mid_dir), duck(mid_dir, expected_sql("approx_top_od_pairs")))
