@@ -33,3 +33,29 @@ def bucket_of(uri: Column) -> Column:
     """The bucket (authority) of an object URI such as ``s3a://bucket/key``, NULL for plain paths."""
     host = F.regexp_extract(uri, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]+)/", 1)
     return F.when(host != "", host)
+
+
+def object_key(path: str, root: str) -> str:
+    """The key of ``path`` relative to the bucket or folder ``root``.
+
+    Schemes are ignored and authorities (buckets) must agree when both give
+    one, so ``file:/land/a`` and ``/land/a`` agree, and
+    ``s3a://bucket/data/x`` under ``s3a://bucket`` is ``data/x``.  A path
+    outside ``root`` is returned unchanged.
+    """
+
+    def split(p: str) -> tuple[str, str]:
+        if "://" in p:
+            authority, _, rest = p.split("://", 1)[1].partition("/")
+            return authority, "/" + rest
+        if p.startswith("file:"):
+            p = p[len("file:"):]
+        return "", "/" + p.lstrip("/")
+
+    (pa, pp), (ra, rp) = split(path), split(root)
+    if pa and ra and pa != ra:
+        return path
+    rp = rp.rstrip("/")
+    if pp.startswith(rp + "/"):
+        return pp[len(rp) + 1:]
+    return path

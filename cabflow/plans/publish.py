@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cabflow.operators import enrich
 from cabflow.operators.arrivals import arrival_manifest, notice_reconciliation as reconcile
 from cabflow.operators.attach import sized_for_join
+from cabflow.functions.paths import object_key
 from cabflow.operators.features import with_pickup_date
 from cabflow.session import scratch_dir
 from cabflow.sources import sinks
 from cabflow.sources.tables import read_arrival_notices, read_landed_objects, read_table
-from cabflow.sources.trips import canonical_trips, load_trip_tables
+from cabflow.sources.trips import canonical_trips, load_trip_tables, read_trip_files
 
 LANDING_BUCKET = "tripyard-landing"
 
@@ -54,6 +55,26 @@ def run_hourly_job(trips: DataFrame, processed_dir: str) -> DataFrame:
     return sinks.read_partitioned(trips.sparkSession, processed_dir, enriched.schema)
 
 
+def process_landed_files(
+    spark: SparkSession, paths: list[str], bucket_root: str, processed_dir: str, rejects_path: str
+) -> int:
+    """Run the hourly job on landed trip files; report the ones that cannot be read.
+
+    Files are read grouped by layout; each file's ``source_file`` is its key
+    relative to ``bucket_root`` (unless the file carries the column itself).
+    Unreadable or non-trip files are written to ``rejects_path`` with the
+    reason and the others still load.  Returns the number of rejected files.
+    """
+    keys = {p: object_key(p, bucket_root) for p in paths}
+    trips, rejected = read_trip_files(spark, paths, source_names=keys)
+    if trips is not None:
+        enriched = enrich.enrich_hourly(trips)
+        sinks.replace_partitions(enriched, processed_dir, "source_file")
+    rows = [(keys[p], reason) for p, reason in rejected]
+    spark.createDataFrame(rows, "object_key string, reason string").write.mode("overwrite").parquet(rejects_path)
+    return len(rows)
+
+
 def arrival_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_manifest(read_arrival_notices(spark, data_dir))
 

@@ -86,3 +86,11 @@ def test_lineage_from_uri_and_landed_path(spark, scratch):
     spark.range(3).coalesce(1).write.parquet(dest)
     paths = {r[0] for r in with_landed_path(spark.read.parquet(dest)).select("landed_path").collect()}
     assert len(paths) == 1 and "a b+c.parquet/" in paths.pop()
+
+
+def test_object_keys_relative_to_bucket_root():
+    from cabflow.functions.paths import object_key
+
+    assert object_key("s3a://lake/data/ingest/a b.parquet", "s3a://lake") == "data/ingest/a b.parquet"
+    assert object_key("file:/tmp/land/data/ingest/x.parquet", "/tmp/land/") == "data/ingest/x.parquet"
+    assert object_key("/elsewhere/x.parquet", "/tmp/land") == "/elsewhere/x.parquet"

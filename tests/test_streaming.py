@@ -82,9 +82,12 @@ def test_ingest_landed_files_with_a_corrupt_object(spark, odd_dir, scratch):
     ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt)
     ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt)
     expected = trips.where(F.col("source_file").isin(files)).count()
-    assert spark.read.parquet(processed).count() == expected
-    reasons = [r["reason"] for r in spark.read.parquet(rejects).collect()]
-    assert any(r.startswith("unreadable") for r in reasons)
+    out = spark.read.parquet(processed)
+    assert out.count() == expected
+    keys = {r[0] for r in out.select("source_file").distinct().collect()}
+    assert keys and all(k.startswith("data/ingest/f") for k in keys)
+    rejected = [tuple(r) for r in spark.read.parquet(rejects).select("object_key", "reason").collect()]
+    assert [k for k, r in rejected if r.startswith("unreadable")] == ["data/ingest/bad.parquet"]
 
 
 def test_zone_enrichment_keeps_every_row(spark, odd_dir):
