@@ -12,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators import enrich
+from cabflow.functions.paths import object_key
+from cabflow.operators import enrich, quality
 from cabflow.operators.arrivals import arrival_manifest, notice_reconciliation as reconcile
 from cabflow.operators.attach import sized_for_join
-from cabflow.functions.paths import object_key
 from cabflow.operators.features import with_pickup_date
 from cabflow.session import scratch_dir
 from cabflow.sources import sinks
@@ -56,21 +56,36 @@ def run_hourly_job(trips: DataFrame, processed_dir: str) -> DataFrame:
 
 
 def process_landed_files(
-    spark: SparkSession, paths: list[str], bucket_root: str, processed_dir: str, rejects_path: str
+    spark: SparkSession,
+    paths: list[str],
+    bucket_root: str,
+    processed_dir: str,
+    rejects_path: str,
+    reports_dir: str | None = None,
 ) -> int:
-    """Run the hourly job on landed trip files; report the ones that cannot be read.
+    """Run the hourly job on landed trip files; report what a load must see.
 
     Files are read grouped by layout; each file's ``source_file`` is its key
     relative to ``bucket_root`` (unless the file carries the column itself).
     Unreadable or non-trip files are written to ``rejects_path`` with the
-    reason and the others still load.  Returns the number of rejected files.
+    reason and the others still load.  With ``reports_dir`` the load also
+    writes, per file, the quality report (``quality/``) and the count of raw
+    values that failed conversion per drifting column (``conversion/``), each
+    replacing the file's earlier report.  Returns the number of rejected files.
     """
     keys = {p: object_key(p, bucket_root) for p in paths}
-    trips, rejected = read_trip_files(spark, paths, source_names=keys)
-    if trips is not None:
-        enriched = enrich.enrich_hourly(trips)
+    landed = read_trip_files(spark, paths, source_names=keys)
+    if landed.trips is not None:
+        enriched = enrich.enrich_hourly(landed.trips)
         sinks.replace_partitions(enriched, processed_dir, "source_file")
-    rows = [(keys[p], reason) for p, reason in rejected]
+        if reports_dir:
+            report = quality.file_quality_report(landed.trips)
+            sinks.replace_partitions(report, f"{reports_dir}/quality", "source_file")
+            failed = landed.failures.groupBy("source_file", "column_name").agg(
+                F.count(F.lit(1)).alias("failed")
+            )
+            sinks.replace_partitions(failed, f"{reports_dir}/conversion", "source_file")
+    rows = [(keys[p], reason) for p, reason in landed.rejects]
     spark.createDataFrame(rows, "object_key string, reason string").write.mode("overwrite").parquet(rejects_path)
     return len(rows)
 

@@ -10,6 +10,7 @@ instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,17 @@ def load_trip_tables(
     return out
 
 
+class LandedFiles(NamedTuple):
+    """Trips read from landed files, the files that could not be read, and raw values that failed conversion."""
+
+    trips: DataFrame | None
+    rejects: list[tuple[str, str]]
+    failures: DataFrame | None
+
+
 def read_trip_files(
     spark: SparkSession, paths: Iterable[str], source_names: dict[str, str] | None = None
-) -> tuple[DataFrame | None, list[tuple[str, str]]]:
+) -> LandedFiles:
     """Read landed trip files whose layouts may differ.
 
     Files are grouped by their footer schema; each group is read in one scan,
@@ -73,8 +82,9 @@ def read_trip_files(
     column when present, else from ``source_names`` (path to key) or the path
     itself.
 
-    Returns the trips (or None when nothing was readable) and a list of
-    ``(path, reason)`` for files that could not be read.
+    Returns the trips (None when nothing was readable), ``(path, reason)``
+    for files that could not be read, and the raw values of drifting columns
+    that failed conversion (``source_file, column_name, raw_value``).
     """
     groups: dict[str, list[str]] = {}
     rejects: list[tuple[str, str]] = []
@@ -90,6 +100,7 @@ def read_trip_files(
             continue
         groups.setdefault(schema.simpleString(), []).append(path)
     frames = []
+    failures = []
     names = source_names or {}
     for group_paths in groups.values():
         raw = spark.read.parquet(*group_paths)
@@ -104,12 +115,13 @@ def read_trip_files(
             for part in parts[1:]:
                 raw = raw.unionByName(part)
         frames.append(canonical_trips(raw))
+        failures.append(conversion_failures(raw))
     if not frames:
-        return None, rejects
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out, rejects
+        return LandedFiles(None, rejects, None)
+    out, failed = frames[0], failures[0]
+    for f, g in zip(frames[1:], failures[1:]):
+        out, failed = out.unionByName(f), failed.unionByName(g)
+    return LandedFiles(out, rejects, failed)
 
 
 def conversion_failures(raw: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def test_files_of_different_layouts_load_together(spark, odd_dir, scratch):
     with open(bad, "w") as fh:
         fh.write("not parquet")  # made-up corrupt file for the test
     keys = {p: n for n, p in paths.items()}
-    trips, rejects = read_trip_files(spark, list(paths.values()) + [bad], source_names=keys)
+    trips, rejects, failures = read_trip_files(spark, list(paths.values()) + [bad], source_names=keys)
     assert [p for p, _ in rejects] == [bad]
     assert [(f.name, f.dataType) for f in trips.schema] == [(f.name, f.dataType) for f in TRIP_SCHEMA]
     assert trips.count() == 4 * 200
@@ -48,6 +48,8 @@ def test_files_of_different_layouts_load_together(spark, odd_dir, scratch):
     assert by_file == set(paths)
     d_rows = trips.where(F.col("source_file").endswith("d.parquet"))
     assert d_rows.where("passenger_count IS NOT NULL OR airport_fee IS NOT NULL").count() == 0
+    failed = {(r[0], r[1]) for r in failures.select("source_file", "column_name").distinct().collect()}
+    assert failed == {("d.parquet", "passenger_count")}
     c_fee = trips.where(F.col("source_file").endswith("c c.parquet")).agg(F.count("airport_fee")).first()[0]
     assert c_fee == base.agg(F.count("airport_fee")).first()[0]
 

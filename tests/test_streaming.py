@@ -79,8 +79,11 @@ def test_ingest_landed_files_with_a_corrupt_object(spark, odd_dir, scratch):
     with open(f"{scratch}/landing/data/ingest/bad.parquet", "w") as fh:
         fh.write("not parquet")  # made-up corrupt object for the test
     processed, rejects, ckpt = f"{scratch}/processed", f"{scratch}/rejects", f"{scratch}/ckpt"
-    ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt)
-    ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt)
+    reports = f"{scratch}/reports"
+    ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt, reports_dir=reports)
+    ingest.ingest_landed_files(spark, f"{scratch}/landing", processed, rejects, ckpt, reports_dir=reports)
+    report = spark.read.parquet(f"{reports}/quality")
+    assert report.agg(F.sum("rows")).first()[0] == trips.where(F.col("source_file").isin(files)).count()
     expected = trips.where(F.col("source_file").isin(files)).count()
     out = spark.read.parquet(processed)
     assert out.count() == expected
