@@ -96,3 +96,11 @@ def test_object_keys_relative_to_bucket_root():
     assert object_key("s3a://lake/data/ingest/a b.parquet", "s3a://lake") == "data/ingest/a b.parquet"
     assert object_key("file:/tmp/land/data/ingest/x.parquet", "/tmp/land/") == "data/ingest/x.parquet"
     assert object_key("/elsewhere/x.parquet", "/tmp/land") == "/elsewhere/x.parquet"
+
+
+def test_command_line_runner(spark, small_dir, scratch):
+    from cabflow.run import main
+
+    out = os.path.join(scratch, "kpis")
+    main(["plans.reports.monthly_kpis", small_dir, out])
+    assert spark.read.parquet(out).count() > 0
