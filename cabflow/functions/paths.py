@@ -24,9 +24,9 @@ def file_name(path: Column) -> Column:
 
 
 def file_month(path: Column) -> Column:
-    """First day of the month a trip file is named for, NULL if it names none."""
+    """First day of the month a trip file is named for, NULL if it names none (or an impossible one)."""
     ym = F.regexp_extract(path, TRIP_FILE_MONTH_PATTERN, 1)
-    return F.when(ym != "", F.to_date(F.concat(ym, F.lit("-01"))))
+    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))
 
 
 def bucket_of(uri: Column) -> Column:
