@@ -97,3 +97,27 @@ def test_zone_enrichment_keeps_every_row(spark, odd_dir):
     out = jobs.stream_zone_enrichment(spark, odd_dir)
     assert out.count() == load_trip_tables(spark, odd_dir).count()
     assert read_taxi_zones(spark, odd_dir).count() > 0
+
+
+def test_watermark_diverts_rows_behind_it(spark, scratch):
+    import datetime as dt
+
+    from cabflow.schema import TRIP_SCHEMA
+
+    def trip(hh, mm, zone):
+        # Made-up trips; only pickup time and zone matter here.
+        values = {f.name: None for f in TRIP_SCHEMA.fields}
+        values.update(tpep_pickup_datetime=dt.datetime(2024, 1, 7, hh, mm), PULocationID=zone, source_file="f")
+        return tuple(values[f.name] for f in TRIP_SCHEMA.fields)
+
+    src = f"{scratch}/src"
+    spark.createDataFrame([trip(10, 0, 1), trip(9, 10, 1)], TRIP_SCHEMA).coalesce(1).write.parquet(f"{src}/b0")
+    spark.createDataFrame([trip(8, 30, 1), trip(9, 30, 2), trip(11, 5, 1)], TRIP_SCHEMA).coalesce(1).write.parquet(
+        f"{src}/b1")
+    stream = (spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    ingest.late_row_capture_stream(stream, f"{scratch}/counts", f"{scratch}/late", f"{scratch}/ckpt")
+    late = [r["tpep_pickup_datetime"].time() for r in spark.read.parquet(f"{scratch}/late").collect()]
+    assert late == [dt.time(8, 30)]
+    counts = {(r[0], r[1].hour): r[2] for r in ingest.read_window_counts(spark, f"{scratch}/counts").collect()}
+    assert counts == {(1, 10): 1, (1, 9): 1, (2, 9): 1, (1, 11): 1}
