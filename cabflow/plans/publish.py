@@ -55,6 +55,17 @@ def run_hourly_job(trips: DataFrame, processed_dir: str) -> DataFrame:
     return sinks.read_partitioned(trips.sparkSession, processed_dir, enriched.schema)
 
 
+def run_vendor_job(trips: DataFrame, processed_dir: str) -> DataFrame:
+    """The vendor job's counterpart of :func:`run_hourly_job`, into its own folder.
+
+    Its output has other columns than the hourly job's, so it never shares a
+    folder with it.
+    """
+    enriched = enrich.enrich_vendor(trips)
+    sinks.replace_partitions(enriched, processed_dir, "source_file")
+    return sinks.read_partitioned(trips.sparkSession, processed_dir, enriched.schema)
+
+
 def process_landed_files(
     spark: SparkSession,
     paths: list[str],

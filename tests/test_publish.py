@@ -85,3 +85,11 @@ def test_partitions_visible_after_refresh(spark, scratch):
     spark.createDataFrame([(2, "b")], "id int, part string").write.mode("append").partitionBy("part").parquet(dest)
     sinks.refresh_table(spark, "refresh_probe")
     assert spark.table("refresh_probe").count() == 2
+
+
+def test_vendor_job_writes_its_own_folder(spark, odd_dir, scratch):
+    trips = load_trip_tables(spark, odd_dir)
+    hourly = plans.run_hourly_job(trips, f"{scratch}/hourly")
+    vendor = plans.run_vendor_job(trips, f"{scratch}/vendor")
+    assert hourly.count() == vendor.count() == trips.count()
+    assert "total_distance_sum_pu" in vendor.columns and "count" in hourly.columns

@@ -121,3 +121,13 @@ def test_watermark_diverts_rows_behind_it(spark, scratch):
     assert late == [dt.time(8, 30)]
     counts = {(r[0], r[1].hour): r[2] for r in ingest.read_window_counts(spark, f"{scratch}/counts").collect()}
     assert counts == {(1, 10): 1, (1, 9): 1, (2, 9): 1, (1, 11): 1}
+
+
+def test_manifest_emits_each_path_once_across_restarts(spark, odd_dir, scratch):
+    from cabflow.streaming.sources import table_stream
+
+    ckpt, dest = f"{scratch}/ckpt", f"{scratch}/out"
+    first = jobs.arrival_manifest_stream(table_stream(spark, odd_dir, "arrival_notices"), ckpt, dest)
+    n = first.count()
+    again = jobs.arrival_manifest_stream(table_stream(spark, odd_dir, "arrival_notices"), ckpt, dest)
+    assert again.count() == n == again.select("path").distinct().count()
