@@ -22,6 +22,8 @@ def expected_sql(name: str) -> str:
     if "trips" not in body.replace("trip_records", ""):
         return body
     canonical = (SQL_DIR / "canonical_trips.sql").read_text().strip().rstrip(";")
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE trips AS ({canonical}),\n{body[15:]}"
     if body.upper().startswith("WITH "):
         return f"WITH trips AS ({canonical}),\n{body[5:]}"
     return f"WITH trips AS ({canonical})\n{body}"

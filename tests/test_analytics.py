@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans import analytics as plans
@@ -121,3 +122,12 @@ def test_top_pairs_match_expected_sql(spark, mid_dir):
     from tests.oracle import assert_same_rows, duck
 
     assert_same_rows(plans.approx_top_od_pairs(spark, mid_dir), duck(mid_dir, expected_sql("approx_top_od_pairs")))
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_components_match_expected_sql(spark, request, which):
+    from cabflow.plans.expected import expected_sql
+    from tests.oracle import assert_same_rows, duck
+
+    d = request.getfixturevalue(which)
+    assert_same_rows(plans.zone_flow_components(spark, d), duck(d, expected_sql("zone_flow_components")))
