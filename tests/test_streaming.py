@@ -131,3 +131,27 @@ def test_manifest_emits_each_path_once_across_restarts(spark, odd_dir, scratch):
     n = first.count()
     again = jobs.arrival_manifest_stream(table_stream(spark, odd_dir, "arrival_notices"), ckpt, dest)
     assert again.count() == n == again.select("path").distinct().count()
+
+
+def test_snapshot_then_more_batches_reads_the_same(spark, odd_dir, scratch):
+    from cabflow.schema import TRIP_SCHEMA
+    from cabflow.streaming.sinks import latest_per_key, read_changelog, read_current, snapshot_changelog
+
+    src, ckpt, dest, snaps = f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/out", f"{scratch}/snapshots"
+    trips = load_trip_tables(spark, odd_dir)
+    trips.where(F.col("source_file").contains("2024-0")).coalesce(1).write.parquet(f"{src}/part1")
+    keys, values = ["VendorID"], ["trips", "total_amount_sum", "total_distance_sum"]
+
+    def run():
+        stream = spark.readStream.schema(TRIP_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        return jobs.vendor_running_totals_stream(stream, ckpt, dest)
+
+    run()
+    schema = spark.read.parquet(dest).drop("batch").schema
+    assert snapshot_changelog(spark, dest, snaps, schema, keys, values) is not None
+    trips.where(~F.col("source_file").contains("2024-0")).coalesce(1).write.parquet(f"{src}/part2")
+    run()
+    current = read_current(spark, dest, snaps, schema, keys, values)
+    full = latest_per_key(read_changelog(spark, dest, schema), keys, values)
+    assert sorted(str(r) for r in current.collect()) == sorted(str(r) for r in full.collect())
+    assert sum(r["trips"] for r in current.collect()) == trips.count()
