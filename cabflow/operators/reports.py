@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.numeric import safe_ratio
-from cabflow.functions.time import calendar_date, month_start
+from cabflow.functions.time import calendar_date, duration_seconds, month_start
 from cabflow.operators.attach import sized_for_join
-from cabflow.schema import PICKUP
+from cabflow.schema import DROPOFF, PICKUP
 
 def _rows() -> Column:
     return F.count(F.lit(1))
@@ -151,3 +151,24 @@ def trip_distance_histogram(trips: DataFrame, top: int = 20) -> DataFrame:
         .agg(_rows().alias("trips"))
         .withColumn("share", F.col("trips") / _total_rows(trips))
     )
+
+
+def hourly_speed_profile(trips: DataFrame, max_seconds: int = 6 * 3600, max_miles: float = 100.0) -> DataFrame:
+    """Average traffic speed per pickup hour: total distance over total ride time.
+
+    Only plausible trips count: positive distance below ``max_miles`` and a
+    positive wall-clock duration up to ``max_seconds``.  Weighting by time
+    (sum of miles over sum of hours) keeps a few very short trips from
+    dominating the average.
+    """
+    secs = duration_seconds(F.col(PICKUP), F.col(DROPOFF))
+    rows = trips.select(F.hour(PICKUP).alias("pickup_hour"), F.col("trip_distance"), secs.alias("_secs")).where(
+        (F.col("trip_distance") > 0) & (F.col("trip_distance") < max_miles)
+        & (F.col("_secs") > 0) & (F.col("_secs") <= max_seconds)
+    )
+    return rows.groupBy("pickup_hour").agg(
+        _rows().alias("trips"),
+        F.sum("trip_distance").alias("distance"),
+        (F.sum("_secs") / F.lit(3600.0)).alias("hours"),
+        (F.sum("trip_distance") / (F.sum("_secs") / F.lit(3600.0))).alias("avg_speed_mph"),
+    )

@@ -59,6 +59,10 @@ def trip_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trip_distance_histogram(load_trip_tables(spark, data_dir))
 
 
+def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_speed_profile(load_trip_tables(spark, data_dir))
+
+
 def top_zones_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.top_zones_per_borough(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir))
 

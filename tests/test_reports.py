@@ -27,6 +27,7 @@ CASES = [
     "zone_week_over_week",
     "od_travel_time_median",
     "fare_outliers_by_zone",
+    "hourly_speed_profile",
 ]
 
 
