@@ -81,6 +81,34 @@ def _thresholds(sized: DataFrame, budgets: dict[int, float]) -> dict[int, int]:
     return found
 
 
+def position() -> Column:
+    """Hash of a document, by which the mix takes it."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+
+
+def _planned(documents: DataFrame, weights: Sequence[float], budget: float, most: float) -> tuple[DataFrame, DataFrame]:
+    """Sizes of all documents; for each source its size, target, whole rounds and the hash at which the rest ends."""
+    spark = documents.sparkSession
+    sized = staged(
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), position().alias("position")), "sizes"
+    )
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
+    sizes = [r["size"] for r in totals]
+    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], budget * sum(sizes), most)
+    rounds = [int(t // n) if n else 0 for t, n in zip(wanted, sizes, strict=True)]
+    ranks = spark.createDataFrame([(i, r["source"]) for i, r in enumerate(totals)], "rank int, name string")
+    ranked = sized.join(F.broadcast(ranks), F.col("source").eqNullSafe(F.col("name")))
+    ends = _thresholds(ranked, {i: t - k * n for i, (t, k, n) in enumerate(zip(wanted, rounds, sizes, strict=True))})
+    plan = [(r["source"], sizes[i], wanted[i], rounds[i], ends[i]) for i, r in enumerate(totals)]
+    return sized, spark.createDataFrame(plan, "name string, source_size long, target double, rounds int, ends long")
+
+
+def _copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    copies = F.col("rounds") + (F.col("position") < F.col("ends")).cast("int")
+    return documents.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).withColumn("copies", copies)
+
+
 def mix_sources(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.0, most: float = 3.0
 ) -> DataFrame:
@@ -98,34 +126,16 @@ def mix_sources(
     empty table gives an empty result.  One row for each source reaches the
     driver, never a document.
     """
-    spark = documents.sparkSession
-    sized = staged(
-        documents.select(
-            "doc_id",
-            "source",
-            word_count(F.col("text")).alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("position"),
-        ),
-        "sizes",
-    )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
-    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["size"] for r in totals]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], budget * sum(sizes), most)
-    rounds = [int(t // n) if n else 0 for t, n in zip(wanted, sizes, strict=True)]
-    plan = spark.createDataFrame(
-        [(i, r["source"], n, t, k) for i, (r, n, t, k) in enumerate(zip(totals, sizes, wanted, rounds, strict=True))],
-        "rank int, name string, source_size long, target double, rounds int",
-    )
-    ranked = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    ends = _thresholds(ranked, {i: t - k * n for i, (t, k, n) in enumerate(zip(wanted, rounds, sizes, strict=True))})
-    limits = spark.createDataFrame(list(ends.items()), "rank int, ends long")
-    return ranked.join(F.broadcast(limits), "rank").select(
-        "doc_id",
-        "source",
-        "position",
-        "size",
-        "source_size",
-        "target",
-        (F.col("rounds") + (F.col("position") < F.col("ends")).cast("int")).alias("copies"),
-    )
+    sized, plan = _planned(documents, weights, budget, most)
+    return _copies(sized, plan).select("doc_id", "source", "position", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(
+    documents: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.0, most: float = 3.0
+) -> DataFrame:
+    """The documents of the mix of ``mix_sources`` with all their columns, each as often as it is taken."""
+    _, plan = _planned(documents, weights, budget, most)
+    names = documents.columns
+    placed = _copies(documents.select(F.struct(*names).alias("row"), "source", position().alias("position")), plan)
+    repeated = placed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("row.*")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cabflow.llm.staging import schema_with, with_columns
 from cabflow.llm.vocabulary import Vocabulary, parts
+from cabflow.llm.words import ranges
 
 #: Words whose tokens a task keeps before it starts again, and texts encoded at once.
 KEPT_WORDS, TEXTS_AT_ONCE = 1 << 19, 500
@@ -118,12 +119,6 @@ class Trie:
         return tokens[np.argsort(original, kind="stable")].astype(np.int32), np.bincount(original, minlength=len(words))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``start`` to ``start + length`` of every range, after one another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 class Encoder:
     """Encodes texts; the tokens of a word are worked out once and kept."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from cabflow.session import scratch_dir
 
@@ -33,7 +33,7 @@ def schema_with(df: DataFrame, **added: str) -> StructType:
     """Schema of ``df`` with more columns, given by name and type."""
     out = StructType(list(df.schema.fields))
     for name, kind in added.items():
-        out = out.add(name, kind)
+        out = out.add(name, DataType.fromDDL(kind))
     return out
 
 
