@@ -30,7 +30,7 @@ ROWS_AT_ONCE = 1 << (64 - ITEM_BITS)
 #: Two different smallest hashes of sets alike in size give equal registers this often.
 ACCIDENTAL = 0.17 / (1 << MANTISSA_BITS)
 #: Standard errors that an estimate may lie below the threshold and still be confirmed or refuted on the full sets.
-ERRORS = 5
+ERRORS = 4
 
 
 def shingle_items(some: Texts, words: int) -> np.ndarray:
@@ -162,12 +162,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shared = staged(bands.join(hubs, "band"), "bands")
     stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     likely = staged(_likely(stars, nodes, percent / 100), "likely")
-    # The nearest hub of each document goes first; most others are then in its group already.
-    nearest = likely.groupBy("b").agg(F.max_by("a", F.struct("near", "a")).alias("a"))
     members = shared.select("id").distinct()
     text_of = documents.select(F.col("doc_id").alias("id"), "text").where("id is not null")
     sets = staged(_sets(text_of.join(members, "id", "left_semi"), words), "shingles")
-    first = staged(connected(_confirmed(nearest, sets, percent)), "groups")
+    first = staged(connected(_confirmed(likely, sets, percent)), "groups")
 
     group = lambda column, name: first.select(F.col("id").alias(column), F.col("component").alias(name))
     placed = (
@@ -176,13 +174,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("band", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "hub").alias("main"))
     )
     placed = staged(placed, "placed")
-    strays = placed.where("own <> main").select("band", F.col("id").alias("stray"), F.col("own").alias("apart"))
-    rest = (
-        strays.join(placed.select("band", "id", "own"), "band")
-        .where("apart <> own")
-        .select(F.greatest("stray", "id").alias("a"), F.least("stray", "id").alias("b"))
-        .distinct()
-    )
+    strays = placed.where("own <> main").select("band", F.col("id").alias("a"), F.col("own").alias("apart"))
+    # Two strays of a band meet once.
+    rest = strays.join(placed, "band").where("apart <> own and (own = main or id < a)").select("a", F.col("id").alias("b")).distinct()
     more = _confirmed(_likely(rest, nodes, percent / 100), sets, percent)
     groups = connected(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
