@@ -6,9 +6,11 @@ suffix of a corpus is out of reach, so hashes settle the clear cases first.
 Each start has an anchor, the position of the smallest hash behind it.  Starts
 with one anchor lie next to each other and form a stretch.  What follows an
 anchor must be repeated for any of its starts to be, which rules most
-stretches out; a stretch that is repeated as a whole is settled as well.  The
-suffixes of all other stretches are sorted: tasks sort runs of them,
-exchange the runs front-coded by ranges, and merge them with loser trees.
+stretches out; a stretch that is repeated as a whole is settled as well.  What
+is left is cut into cells of a few starts at fixed distances from the anchor,
+which are settled likewise.  Only the suffixes of cells at the borders of
+repeated passages are sorted: tasks sort runs of them, exchange the runs
+front-coded by ranges, and merge them with loser trees.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ from cabflow.llm.words import Texts, hashes, ranges, texts
 WIDTH = 400
 #: Starts among whose positions an anchor is the smallest, and bytes that its hash covers.
 SPREAD, GRAM = 256, 16
+#: Starts of a cell.
+CELL = 16
 #: Suffixes of a sorted run and, about, of a range that one task merges.
-RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 15, 1 << 18
+RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 15, 1 << 17
 #: Stretches looked at to cut the suffixes into ranges.
 SPLIT_SAMPLE = 4000
-STRETCH = "row long, start int, starts int"
+STRETCH = "row long, start int, starts int, back int, core long, whole long"
 
 
 def _row() -> Column:
@@ -41,12 +45,12 @@ def _row() -> Column:
 
 
 def _stretches(some: Texts) -> tuple[np.ndarray, ...]:
-    """Document, first start and number of starts of each stretch, the hash behind its anchor and that of the whole stretch."""
+    """Document, first start and number of starts of each stretch, bytes up to its anchor, the hash behind that and of the whole."""
     size, sums = len(some.data), some.sums()
     lengths = np.diff(some.offsets)
     long = np.flatnonzero(lengths >= WIDTH)
     if not len(long):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     at = np.arange(size)
     value = hashes(sums, at, np.minimum(at + GRAM, size)) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
     blocks = np.full((size // SPREAD + 2) * SPREAD, np.iinfo(np.uint64).max)
@@ -68,7 +72,7 @@ def _stretches(some: Texts) -> tuple[np.ndarray, ...]:
     place = anchor[start]
     behind = hashes(sums, place, place + WIDTH - SPREAD + 1)
     whole = hashes(sums, start, end + WIDTH - 1) + (place - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return long[doc], start - firsts[doc], end - start, behind.view(np.int64), whole.view(np.int64)
+    return long[doc], start - firsts[doc], end - start, place - start, behind.view(np.int64), whole.view(np.int64)
 
 
 def _all_stretches(documents: DataFrame) -> DataFrame:
@@ -76,13 +80,49 @@ def _all_stretches(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = np.asarray(batch.column("row"))
             for some in texts(batch.column("text")):
-                doc, start, starts, behind, whole = _stretches(some)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (rows[some.first + doc], start.astype(np.int32), starts.astype(np.int32), behind, whole)],
-                    ["row", "start", "starts", "behind", "whole"],
-                )
+                doc, *places, core, whole = _stretches(some)
+                columns = [rows[some.first + doc], *(x.astype(np.int32) for x in places), core, whole]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "start", "starts", "back", "core", "whole"])
 
-    return documents.select(_row().alias("row"), "text").mapInArrow(cut, f"{STRETCH}, behind long, whole long")
+    return documents.select(_row().alias("row"), "text").mapInArrow(cut, STRETCH)
+
+
+def _all_cells(stretches: DataFrame) -> DataFrame:
+    """Cells of stretches (row, start, starts, back, text).  ``core`` hashes the bytes that all starts of a full cell have in common."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start, starts, back = (np.asarray(batch.column(c)).astype(np.int64) for c in ("row", "start", "starts", "back"))
+            data = b"".join(batch.column("text").to_pylist())
+            sums = Texts(0, np.frombuffer(data, np.uint8), np.zeros(1, np.int64)).sums()
+            first = np.cumsum(starts + WIDTH - 1) - (starts + WIDTH - 1)
+            far, near = back // CELL, (back - starts + 1) // CELL
+            cells = far - near + 1
+            own = np.repeat(np.arange(len(row)), cells)
+            cell = far[own] - ranges(np.zeros(len(row), np.int64), cells)
+            anchor = first[own] + back[own]
+            high = np.minimum(back[own], cell * CELL + CELL - 1)
+            low = np.maximum(back[own] - starts[own] + 1, cell * CELL)
+            core = hashes(sums, anchor - cell * CELL, anchor - cell * CELL - CELL + 1 + WIDTH)
+            whole = hashes(sums, anchor - high, anchor - low + WIDTH) + high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            columns = [(start[own] + back[own] - high), high - low + 1, high]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[own]), *(pa.array(x.astype(np.int32)) for x in columns), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
+                ["row", "start", "starts", "back", "core", "whole"],
+            )
+
+    return stretches.select("row", "start", "starts", "back", "text").mapInArrow(cut, STRETCH)
+
+
+def _settled(stretches: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Stretches that are repeated as a whole, and one of each kind of those that hashes can't settle."""
+    stretches = staged(stretches, label)
+    alive = stretches.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").drop("n")
+    hits = staged(stretches.join(alive, "core"), f"{label}-hits")
+    place = ("row", "start", "starts", "back")
+    kinds = staged(hits.where("mixed").groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")), f"{label}-kinds")
+    again = hits.where("mixed").join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
+    return hits.where("not mixed").select(*place).union(again.select(*place)), kinds.select("one.*")
 
 
 def _span(first: Column, starts: Column | int = 1) -> list[Column]:
@@ -155,22 +195,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``row`` is the hash of doc_id and text; spans may overlap and repeat.
     """
-    stretches = staged(_all_stretches(documents), "stretches")
-    alive = stretches.groupBy("behind").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").drop("n")
-    hits = staged(stretches.join(alive, "behind"), "hits")
-    kinds = staged(
-        hits.where("mixed").groupBy("behind", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "starts")).alias("one")), "kinds"
-    )
-    whole = hits.where("not mixed").select("row", "start", "starts").union(
-        hits.where("mixed").join(kinds.where("n > 1").select("behind", "whole"), ["behind", "whole"]).select("row", "start", "starts")
-    )
-    spans = whole.select("row", *_span(F.col("start"), F.col("starts")))
-    # Of each kind of stretch one is sorted, so equal ones meet only here.
-    text = F.col("text").cast("binary")
+    whole, rest = _settled(_all_stretches(documents), "stretches")
+    cut = lambda text, first: F.substring(text, first + 1, F.col("starts") + WIDTH - 1).alias("text")
+    place = ("row", "start", "starts", "back")
+    text = documents.select(_row().alias("row"), F.col("text").cast("binary").alias("text"))
+    rest = staged(text.join(rest, "row").select(*place, cut(F.col("text"), F.col("start"))).dropDuplicates(["row", "start"]), "rest")
+    cells, borders = _settled(_all_cells(rest), "cells")
+    spans = whole.union(cells).select("row", *_span(F.col("start"), F.col("starts")))
+    within = (F.col("start") >= F.col("from")) & (F.col("start") < F.col("from") + F.col("all"))
     open_ = staged(
-        documents.select(_row().alias("row"), "text")
-        .join(kinds.select("one.*"), "row")
-        .select("row", "start", F.substring(text, F.col("start") + 1, F.col("starts") + WIDTH - 1).alias("text")),
+        rest.select("row", F.col("start").alias("from"), F.col("starts").alias("all"), "text")
+        .join(borders, "row")
+        .where(within)
+        .select("row", "start", cut(F.col("text"), F.col("start") - F.col("from"))),
         "open",
     )
     suffixes = open_.agg(F.sum(F.length("text") - WIDTH + 1)).first()[0] or 0
