@@ -29,11 +29,6 @@ _DEFAULT_BUDGET = 10 * 1024 * 1024
 # Trips one task should take for a single key in a salted join.
 ROWS_PER_TASK = 2_000_000
 
-# The hot-key table of a salted join holds at most total rows / ROWS_PER_TASK
-# entries and its exact size is known before use; it is broadcast up to this
-# size even when the session threshold is lower, since shuffling trips to
-# find their key's bucket count would recreate the skew being avoided.
-HOT_KEYS_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
           "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
@@ -112,8 +107,8 @@ def salted_left_join(
     ``rows_per_task`` rows gets ``ceil(rows / rows_per_task)`` salt buckets:
     its left rows pick a bucket by a hash of the row and its right row is
     copied into every bucket.  Hot keys are at most ``total / rows_per_task``,
-    so their table is small; it is counted and broadcast up to
-    ``HOT_KEYS_BROADCAST_BYTES``.  Left rows with a NULL key are spread over
+    so their table is small; it is broadcast if the session's threshold
+    allows.  Left rows with a NULL key are spread over
     the shuffle partitions by the same hash.
     """
     keys = list(keys)
@@ -124,10 +119,8 @@ def salted_left_join(
     buckets = F.ceil(F.col("_rows") / F.lit(float(rows_per_task))).cast("int")
     hot = pin(key_rows.where(F.col("_rows") > rows_per_task).select(*keys, buckets.alias("_buckets")))
     n_hot = hot.count()
-    if n_hot == 0:
-        return left.join(right, keys, "left")
     hot_bytes = n_hot * row_width(hot.schema)
-    hot_b = F.broadcast(hot) if hot_bytes <= max(HOT_KEYS_BROADCAST_BYTES, broadcast_budget(spark)) else hot
+    hot_b = F.broadcast(hot) if hot_bytes <= broadcast_budget(spark) else hot
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     spread = _shuffle_partitions(spark)
     salted_left = (

@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from cabflow.operators.attach import fits_broadcast, pin
 
 
-def flow_edges(trips: DataFrame) -> DataFrame:
-    """Directed edges src -> dst weighted by trip rows (self-loops kept)."""
-    return (
-        trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+def zone_pairs(trips: DataFrame) -> DataFrame:
+    """Trips of every pickup and dropoff zone, NULLs included: src, dst, w.  Counted once, it gives edges, nodes and totals."""
+    return pin(
+        trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
 
 
-def flow_nodes(trips: DataFrame) -> DataFrame:
-    ends = F.explode(F.array(F.col("PULocationID"), F.col("DOLocationID")))
-    return trips.select(ends.alias("id")).where(F.col("id").isNotNull()).distinct()
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """Directed edges src -> dst weighted by trip rows (self-loops kept)."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
+def flow_nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull()).distinct()
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -34,7 +36,7 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 def pagerank(
-    trips: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, block: int = 10
+    trips: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 10
 ) -> DataFrame:
     """Weighted PageRank over zone flows: LocationID, rank (ranks sum to 1).
 
@@ -46,14 +48,15 @@ def pagerank(
     step.  Iterates until the total absolute change of one step of the
     normalised ranks is below ``tol``, checking every ``block`` steps.
     """
-    nodes = pin(flow_nodes(trips))
+    pairs = zone_pairs(trips)
+    nodes = pin(flow_nodes(pairs))
     n = nodes.count()
-    edges = flow_edges(trips)
+    edges = flow_edges(pairs)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     probs = pin(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     probs = _maybe_broadcast(probs, probs.count())
     nodes_b = _maybe_broadcast(nodes, n)
-    base = (1.0 - damping) / n
+    base = (1.0 - damping) / max(n, 1)
 
     def step(y: DataFrame) -> DataFrame:
         contrib = (
@@ -68,15 +71,13 @@ def pagerank(
     def total(y: DataFrame) -> float:
         return y.agg(F.sum("y")).first()[0]
 
-    y = pin(nodes.select("id", F.lit(1.0 / n).alias("y")))
-    done = 0
-    while done < max_iter:
+    y = pin(nodes.select("id", F.lit(1.0 / max(n, 1)).alias("y")))
+    while n:
         cur = y
         for _ in range(block - 1):
             cur = step(cur)
         prev = pin(cur)
         y = pin(step(prev))
-        done += block
         s_prev, s_cur = total(prev), total(y)
         change = (
             y.join(prev.withColumnRenamed("y", "old"), "id")
@@ -89,16 +90,17 @@ def pagerank(
     return y.select(F.col("id").alias("LocationID"), (F.col("y") / F.lit(norm)).alias("rank"))
 
 
-def flow_components(trips: DataFrame, min_share: float = 0.0005, max_iter: int = 1000) -> DataFrame:
+def flow_components(trips: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """Connected regions of zones linked by substantial two-way flow.
 
     Zones u != v are linked when trips u->v plus v->u reach ``min_share`` of
     all trip rows.  Labels propagate the smallest id along links until no
     label changes.  Output: LocationID, component (smallest id in it), size.
     """
-    total = trips.select(F.count(F.lit(1)).cast("double")).scalar()
+    pairs = zone_pairs(trips)
+    total = pairs.select(F.sum("w")).scalar()
     und = (
-        flow_edges(trips)
+        flow_edges(pairs)
         .where(F.col("src") != F.col("dst"))
         .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum("w").alias("w"))
@@ -106,8 +108,8 @@ def flow_components(trips: DataFrame, min_share: float = 0.0005, max_iter: int =
     )
     links = pin(und.select("a", "b").unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     links = _maybe_broadcast(links, links.count())
-    labels = pin(flow_nodes(trips).select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
+    labels = pin(flow_nodes(pairs).select("id", F.col("id").alias("label")))
+    while True:
         offers = (
             labels.join(links, labels["id"] == links["a"])
             .groupBy(F.col("b").alias("id"))

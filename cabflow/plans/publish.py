@@ -114,21 +114,14 @@ def notice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Up to this many notified files are pushed into the trip scan as an IN list.
-PUSHDOWN_KEYS = 10_000
-
-
 def notified_trips(trips: DataFrame, notices: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Trips of files named by notifications from ``bucket`` under the ingest prefix.
 
-    The manifest holds one row per notified file.  A short manifest is pushed
-    into the trip scan as an ``IN`` filter (row groups and file partitions are
-    skipped); a longer one is size-checked and joined as a semi join.
+    The manifest holds one row per notified file; it is size-checked and joined
+    as a semi join.
     """
     keys = pin(arrival_manifest(notices).where(F.col("bucket") == bucket).select(F.col("key").alias("_key")))
     n = keys.count()
-    if n <= PUSHDOWN_KEYS:
-        return trips.where(F.col("source_file").isin([r[0] for r in keys.collect()]))
     keys = F.broadcast(keys) if fits_broadcast(n, keys.schema, keys.sparkSession) else keys
     return trips.join(keys, trips["source_file"] == keys["_key"], "left_semi")
 

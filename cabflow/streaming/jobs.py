@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cabflow.operators.arrivals import INGEST_PREFIX, notice_records
 from cabflow.operators.attach import sized_for_join
-from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS
+from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS, TRIP_SCHEMA
 from cabflow.session import scratch_dir
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.streaming.sinks import (
@@ -92,20 +92,32 @@ def stream_vendor_running_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedupe_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
-    """One row per distinct trip: the first copy in stream order.
+    """One row per distinct trip: the first copy in stream order, written once.
 
-    Copies of a trip differ only in ``source_file``, so the stream keeps, per
-    trip, the source file of its earliest copy by ``_stream_order`` (table,
-    row position) in checkpointed state.  A later copy, in a later file,
-    batch or run after a restart, never replaces it; the result after any
-    batch is the last update per trip.
+    Copies of a trip differ only in ``source_file``.  Each micro-batch keeps
+    the earliest copy by ``_stream_order`` and drops the trips that earlier
+    batches wrote, also before a restart, so the output folder never holds a
+    trip twice.
     """
-    first = trips.groupBy(*TRIP_IDENTITY_COLUMNS).agg(
-        F.min_by(F.col("source_file"), F.col("_stream_order")).alias("source_file")
-    )
-    schema = _aggregate_to_changelog(first, checkpoint, dest)
-    log = read_changelog(trips.sparkSession, dest, schema)
-    return latest_per_key(log, TRIP_IDENTITY_COLUMNS, ["source_file"]).select(*TRIP_COLUMN_NAMES)
+    spark = trips.sparkSession
+    trip_hash = F.xxhash64(*TRIP_IDENTITY_COLUMNS).alias("_trip")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*TRIP_IDENTITY_COLUMNS).agg(F.min_by("source_file", "_stream_order").alias("source_file"))
+        new = first.select("*", trip_hash).alias("new")
+        try:
+            old = read_changelog(spark, dest, TRIP_SCHEMA).where(F.col("batch") != batch_id).select("*", trip_hash).alias("old")
+            same = F.col("new._trip") == F.col("old._trip")
+            for c in TRIP_IDENTITY_COLUMNS:
+                same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+            new = new.join(old, same, "left_anti")
+        except Exception as exc:  # no trip written yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        new.select(*TRIP_COLUMN_NAMES).write.mode("overwrite").parquet(batch_dir(dest, batch_id))
+
+    run_until_caught_up(trips, checkpoint, emit, output_mode="append")
+    return read_changelog(spark, dest, TRIP_SCHEMA).select(*TRIP_COLUMN_NAMES)
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

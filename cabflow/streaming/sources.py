@@ -27,22 +27,26 @@ def table_stream(
 
 
 def trip_stream(
-    spark: SparkSession, data_dir: str, tables: Iterable[str] = TRIP_TABLES, with_order: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str] = TRIP_TABLES,
+    with_order: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Canonical trips of both layouts as one stream.
 
     Each layout is its own file source (their Parquet types differ), made
     canonical and unioned.  With ``with_order`` a ``_stream_order`` struct
-    (table rank, row index in its file) records stored row order.
+    (table rank, arrival time and path of the file, row index in it) records
+    stored row order.  ``max_files_per_trigger`` bounds the files that a
+    micro-batch reads from each table; set it to what the cluster handles well.
     """
     out = None
     for rank, table in enumerate(tables):
-        raw = table_stream(spark, data_dir, table, max_files_per_trigger=1)
-        trips = canonical_trips(raw.select("*", F.col("_metadata.row_index").alias("_row")), keep_extra=True)
+        raw = table_stream(spark, data_dir, table, max_files_per_trigger)
         if with_order:
-            trips = trips.withColumn(
-                "_stream_order", F.struct(F.lit(rank).alias("table"), F.col("_row").alias("row"))
-            )
-        trips = trips.drop("_row")
+            place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")]
+            raw = raw.select("*", F.struct(F.lit(rank).alias("table"), *place).alias("_stream_order"))
+        trips = canonical_trips(raw, keep_extra=with_order)
         out = trips if out is None else out.unionByName(trips)
     return out

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans.expected import expected_sql
-from cabflow.schema import TRIP_IDENTITY_COLUMNS
+from cabflow.schema import TRIP_IDENTITY_COLUMNS, TRIP_SCHEMA
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.sources.trips import load_trip_tables
 from cabflow.streaming import ingest, jobs
@@ -66,8 +66,25 @@ def test_restart_does_not_double_count(spark, odd_dir, scratch):
 def test_late_rows_are_diverted_not_lost(spark, odd_dir):
     out = ingest.stream_late_row_capture(spark, odd_dir)
     counted = out.agg(F.sum("trips")).first()[0]
-    expected = load_trip_tables(spark, odd_dir).where(F.col("tpep_pickup_datetime").isNotNull()).count()
-    assert counted == expected
+    assert counted == load_trip_tables(spark, odd_dir).count()
+    sides = dict(out.where("window_start is not null").groupBy("late").agg(F.sum("trips")).collect())
+    assert sides[True] > 0 and sides[False] > 0
+
+
+def test_dedupe_across_files_and_restarts(spark, odd_dir, scratch):
+    """The later copy of each trip has the smaller row number, in a second file."""
+    trips = load_trip_tables(spark, odd_dir).where("VendorID = 1").limit(20).dropDuplicates(["tpep_pickup_datetime"]).collect()
+    source = f"{scratch}/in/trip_records.parquet"
+    copies = [r.asDict() | {"source_file": "second"} for r in trips]
+    first = [r.asDict() | {"source_file": "first"} for r in reversed(trips)]
+
+    def run():
+        return jobs.dedupe_stream(trip_stream(spark, f"{scratch}/in", ["trip_records"], True, 1), f"{scratch}/ckpt", f"{scratch}/out")
+
+    for rows in (first, copies[:1] + copies):
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        assert [r.source_file for r in run().collect()] == ["first"] * len(trips)
+    assert spark.read.parquet(f"{scratch}/out").count() == len(trips)
 
 
 def test_ingest_landed_files_with_a_corrupt_object(spark, odd_dir, scratch):
