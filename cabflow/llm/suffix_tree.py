@@ -22,12 +22,12 @@ from cabflow.llm.words import LOWER, Texts, hashes, texts
 
 DEPTH = 7
 END, BLANK = 0, 32
-#: A context occurs in at least this share of all places, so a level of the tree has no more than 20,000.
-LEAST_SHARE = 5e-5
+#: A context occurs in at least this share of all places, so a level of the tree has no more than 100,000.
+LEAST_SHARE = 1e-5
 #: Nats a context must save over the shorter one, for all places it occurs in together.
-LEAST_GAIN = 30.0
+LEAST_GAIN = 8.0
 #: Weight of the shorter context's distribution, as a number of observations.
-SMOOTHING = 2.0
+SMOOTHING = 3.0
 #: Different grams that a task holds before it adds up equal ones.
 GRAMS_AT_ONCE = 1 << 23
 #: Texts are cut into so many pieces, which are walked side by side.
@@ -123,7 +123,7 @@ def _tree(levels: list[dict[int, dict[int, int]]]) -> SuffixTree:
             own = base * (SMOOTHING / (n.sum() + SMOOTHING))
             own[seen] += n / (n.sum() + SMOOTHING)
             if (n * np.log(own[seen] / base[seen])).sum() >= LEAST_GAIN:
-                dists[depth, context] = own
+                dists[depth, context] = own.astype(np.float32)
     # The walk passes from a context to a longer one, so all beginnings of a kept context are states as well.
     states = {(0, 0): 0}
     for depth, context in list(dists):
@@ -152,7 +152,7 @@ def learn_suffix_tree(documents: DataFrame) -> SuffixTree:
     """Learn from every whole text of ``documents`` (text); without any, all bytes are equally likely.
 
     Counts cover all texts.  What reaches the driver are the contexts in at
-    least 0.005 % of all places, so their number has a bound at any size.
+    least 0.001 % of all places, so their number has a bound at any size.
     """
     grams = staged(_counted(documents), "grams")
     places = grams.agg(F.sum("n")).first()[0] or 0
