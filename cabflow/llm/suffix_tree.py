@@ -1,7 +1,7 @@
 """Language model scores from a probabilistic suffix tree.
 
 Words are spelt byte by byte with a blank behind each; an end closes the text.
-The tree keeps a context of up to seven bytes only if what follows it differs
+The tree keeps a context of up to five bytes only if what follows it differs
 enough from what follows the context one byte shorter.  Its next-byte
 distributions are smoothed with those of the shorter context.  A text is
 scored by one walk: each state is the longest kept context that ends here.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.staging import schema_with, staged, with_columns
 from cabflow.llm.words import LOWER, Texts, hashes, texts
 
-DEPTH = 7
+DEPTH = 5
 END, BLANK = 0, 32
 #: A context occurs in at least this share of all places, so a level of the tree has no more than 100,000.
 LEAST_SHARE = 1e-5
@@ -57,7 +57,7 @@ def _spelt(some: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the seven before it, as an integer; what lies before an end counts as more ends."""
+    """Each symbol with the five before it, as an integer; what lies before an end counts as more ends."""
     out = symbols.astype(np.uint64)
     open_ = np.ones(len(symbols), bool)
     for back in range(1, DEPTH + 1):
