@@ -8,21 +8,23 @@ independent of earlier ones.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.paths import object_key
 from cabflow.operators import enrich, quality
-from cabflow.operators.arrivals import arrival_manifest, notice_reconciliation as reconcile
+from cabflow.operators.arrivals import arrival_manifest, is_trip_file_key, notice_reconciliation as reconcile
 from cabflow.operators.attach import fits_broadcast, pin
 from cabflow.operators.features import with_pickup_date
 from cabflow.session import scratch_dir
 from cabflow.sources import sinks
 from cabflow.sources.tables import read_arrival_notices, read_landed_objects, read_table
-from cabflow.sources.trips import canonical_trips, load_trip_tables, read_trip_files
+from cabflow.sources.trips import LandedFiles, canonical_trips, damaged_files, load_trip_tables, read_trip_files
 
 LANDING_BUCKET = "tripyard-landing"
+LEGACY_PREFIX = "data/ingest/legacy/"
 
 # Ad hoc SQL over the published table: per-file vendor totals repeat on every
 # trip, so take them once per (file, vendor) before adding files up.
@@ -73,34 +75,55 @@ def process_landed_files(
     processed_dir: str,
     rejects_path: str,
     reports_dir: str | None = None,
+    job: Callable[[DataFrame], DataFrame] = enrich.enrich_hourly,
 ) -> int:
-    """Run the hourly job on landed trip files; report what a load must see.
+    """Run a job on landed trip files; report what a load must see.
+
+    ``job`` adds the per-file totals: ``enrich_hourly`` or ``enrich_vendor``.
 
     Files are read grouped by layout; each file's ``source_file`` is its key
     relative to ``bucket_root`` (unless the file carries the column itself).
-    Unreadable or non-trip files are written to ``rejects_path`` with the
-    reason and the others still load.  With ``reports_dir`` the load also
+    Unreadable files, also those with damaged data behind a whole footer, files
+    without a needed column and non-trip files are written to ``rejects_path``
+    with the reason and the others still load; what an earlier version of a
+    rejected file left in ``processed_dir`` stays.  With ``reports_dir`` the load also
     writes, per file, the quality report (``quality/``) and the count of raw
     values that failed conversion per drifting column (``conversion/``), each
     replacing the file's earlier report.  Returns the number of rejected files.
     """
     keys = {p: object_key(p, bucket_root) for p in paths}
     landed = read_trip_files(spark, paths, source_names=keys)
-    if landed.trips is not None:
-        enriched = enrich.enrich_hourly(landed.trips)
-        sinks.replace_partitions(enriched, processed_dir, "source_file")
-        if reports_dir:
-            report = quality.file_quality_report(landed.trips)
-            sinks.replace_partitions(report, f"{reports_dir}/quality", "source_file")
-            failed = landed.failures.groupBy("source_file", "column_name").agg(
-                F.count(F.lit(1)).alias("failed")
-            )
-            sinks.replace_partitions(failed, f"{reports_dir}/conversion", "source_file")
-    rows = [(keys[p], reason) for p, reason in landed.rejects]
+    rejects = landed.rejects
+    try:
+        _write_landed(landed, job, processed_dir, reports_dir)
+    except Exception:
+        rejected = {p for p, _ in rejects}
+        damaged = damaged_files(spark, [p for p in paths if p not in rejected])
+        if not damaged:
+            raise
+        rejects = rejects + damaged
+        rejected |= {p for p, _ in damaged}
+        whole = read_trip_files(spark, [p for p in paths if p not in rejected], source_names=keys)
+        rejects = rejects + whole.rejects
+        _write_landed(whole, job, processed_dir, reports_dir)
+    rows = [(keys[p], reason) for p, reason in rejects]
     spark.createDataFrame(rows, "object_key string, reason string").write.mode("overwrite").parquet(rejects_path)
     return len(rows)
 
 
+def _write_landed(
+    landed: LandedFiles, job: Callable[[DataFrame], DataFrame], processed_dir: str, reports_dir: str | None
+) -> None:
+    if landed.trips is None:
+        return
+    sinks.replace_partitions(job(landed.trips), processed_dir, "source_file")
+    if reports_dir:
+        report = quality.file_quality_report(landed.trips)
+        sinks.replace_partitions(report, f"{reports_dir}/quality", "source_file")
+        failed = landed.failures.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("failed"))
+        sinks.replace_partitions(failed, f"{reports_dir}/conversion", "source_file")
+
+
 def arrival_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_manifest(read_arrival_notices(spark, data_dir))
 
@@ -115,12 +138,16 @@ def notice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notified_trips(trips: DataFrame, notices: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
-    """Trips of files named by notifications from ``bucket`` under the ingest prefix.
+    """Trips of files named by notifications from ``bucket`` under the ingest prefix."""
+    return trips_of_files(trips, arrival_manifest(notices).where(F.col("bucket") == bucket).select("key"))
+
 
-    The manifest holds one row per notified file; it is size-checked and joined
-    as a semi join.
+def trips_of_files(trips: DataFrame, keys: DataFrame) -> DataFrame:
+    """Trips whose landed file is named by the only column of ``keys``.
+
+    The keys, one row per file, are size-checked and joined as a semi join.
     """
-    keys = pin(arrival_manifest(notices).where(F.col("bucket") == bucket).select(F.col("key").alias("_key")))
+    keys = pin(keys.toDF("_key"))
     n = keys.count()
     keys = F.broadcast(keys) if fits_broadcast(n, keys.schema, keys.sparkSession) else keys
     return trips.join(keys, trips["source_file"] == keys["_key"], "left_semi")
@@ -136,6 +163,41 @@ def notice_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly_job(trips, scratch_dir(spark, "processed-hourly"))
 
 
+def missed_files(landed_objects: DataFrame, notices: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """Keys of landed trip files that no notification from ``bucket`` names, also of those without trips."""
+    landed = landed_objects.where(is_trip_file_key(F.col("object_key"))).select(F.col("object_key").alias("key"))
+    notified = arrival_manifest(notices).where(F.col("bucket") == bucket).select("key")
+    return landed.distinct().join(notified, "key", "left_anti")
+
+
+def recover_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly job on exactly the files whose notification never arrived."""
+    missed = missed_files(read_landed_objects(spark, data_dir), read_arrival_notices(spark, data_dir))
+    trips = trips_of_files(load_trip_tables(spark, data_dir), missed)
+    return run_hourly_job(trips, scratch_dir(spark, "processed-recovered"))
+
+
+def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs of the vendor job appended to one folder: all trips, then the older layout's files again."""
+    dest = scratch_dir(spark, "processed-appended")
+    trips = load_trip_tables(spark, data_dir)
+    for run in (trips, trips.where(F.col("source_file").startswith(LEGACY_PREFIX))):
+        enriched = enrich.enrich_vendor(run)
+        sinks.append_trips(enriched, dest)
+    return sinks.read_partitioned(spark, dest, enriched.schema)
+
+
+def processed_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed folder after every file landed again without its repeated rows.
+
+    The second version of a file replaces the first; nothing of that is left.
+    """
+    dest = scratch_dir(spark, "processed-replayed")
+    trips = load_trip_tables(spark, data_dir)
+    run_hourly_job(trips, dest)
+    return run_hourly_job(trips.distinct(), dest)
+
+
 def partitioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical trips written in one static overwrite partitioned by pickup_date, read back."""
     dated = with_pickup_date(load_trip_tables(spark, data_dir))

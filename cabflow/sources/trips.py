@@ -21,6 +21,9 @@ from cabflow.sources.tables import read_table
 
 TRIP_TABLES = ("trip_records", "trip_records_legacy")
 
+# Grouping keys and measures of the per-file totals, which would be wrong without them.
+REQUIRED_COLUMNS = ("PULocationID", "trip_distance", "total_amount")
+
 
 def _by_lower_name(df: DataFrame) -> dict[str, str]:
     return {f.name.lower(): f.name for f in df.schema.fields}
@@ -98,6 +101,10 @@ def read_trip_files(
         if not {"vendorid", "tpep_pickup_datetime"} <= names:
             rejects.append((path, "not a trip file"))
             continue
+        missing = [c for c in REQUIRED_COLUMNS if c.lower() not in names]
+        if missing:
+            rejects.append((path, f"missing column: {', '.join(missing)}"))
+            continue
         groups.setdefault(schema.simpleString(), []).append(path)
     frames = []
     failures = []
@@ -124,6 +131,21 @@ def read_trip_files(
     return LandedFiles(out, rejects, failed)
 
 
+def damaged_files(spark: SparkSession, paths: Iterable[str]) -> list[tuple[str, str]]:
+    """Those of ``paths`` whose data can't be read to the end, with the reason.
+
+    A footer may be whole while the data before it is not, so every file is read
+    in full.  This is for finding the culprit after a load has failed.
+    """
+    damaged = []
+    for path in paths:
+        try:
+            spark.read.parquet(path).write.format("noop").mode("overwrite").save()
+        except Exception as exc:
+            damaged.append((path, f"unreadable: {type(exc).__name__}"))
+    return damaged
+
+
 def conversion_failures(raw: DataFrame) -> DataFrame:
     """One row per raw trip row and drifting column whose value failed conversion.
 

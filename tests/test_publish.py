@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow import process
 from cabflow.operators.arrivals import arrival_manifest
 from cabflow.plans import publish as plans
 from cabflow.plans.expected import expected_sql
@@ -16,6 +17,9 @@ CASES = {
     "arrival_manifest": plans.arrival_manifest_query,
     "notice_reconciliation": plans.notice_reconciliation,
     "notice_driven_ingest": plans.notice_driven_ingest,
+    "recover_missed_files": plans.recover_missed_files,
+    "append_sink": plans.append_sink,
+    "processed_replay_check": plans.processed_replay_check,
     "partitioned_overwrite": plans.partitioned_overwrite,
     "catalog_table": plans.catalog_table,
     "processed_vendor_totals": plans.processed_vendor_totals,
@@ -87,6 +91,23 @@ def test_partitions_visible_after_refresh(spark, scratch):
     assert spark.table("refresh_probe").count() == 2
 
 
+def test_files_written_follow_the_data_not_the_tasks(spark, odd_dir, scratch):
+    trips = load_trip_tables(spark, odd_dir).repartition(16)
+    sinks.replace_partitions(trips, f"{scratch}/by-file", "source_file")
+    written = spark.read.parquet(f"{scratch}/by-file")
+    assert len(written.inputFiles()) <= 2 * written.select("source_file").distinct().count()
+
+
+def test_command_runs_the_vendor_job_on_landed_paths(spark, odd_dir, scratch):
+    trips = load_trip_tables(spark, odd_dir)
+    landed = f"{scratch}/bucket/data/ingest/a.parquet"
+    trips.drop("source_file").coalesce(1).write.parquet(landed)
+    args = ["vendor", f"{scratch}/bucket", f"{scratch}/processed", f"{scratch}/rejects"]
+    assert process.main([*args, landed, f"{scratch}/bucket/none.parquet"]) == 1
+    out = spark.read.parquet(f"{scratch}/processed")
+    assert out.count() == trips.count() and "total_distance_sum_pu" in out.columns
+
+
 def test_vendor_job_writes_its_own_folder(spark, odd_dir, scratch):
     trips = load_trip_tables(spark, odd_dir)
     hourly = plans.run_hourly_job(trips, f"{scratch}/hourly")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,35 @@ def test_ingest_landed_files_with_a_corrupt_object(spark, odd_dir, scratch):
     assert [k for k, r in rejected if r.startswith("unreadable")] == ["data/ingest/bad.parquet"]
 
 
+def test_damaged_and_incomplete_files_are_rejected_and_a_new_version_replaces_rows(spark, odd_dir, scratch):
+    trips = load_trip_tables(spark, odd_dir).drop("source_file").limit(50).toPandas()
+    landing = Path(scratch, "landing/data/ingest")
+    landing.mkdir(parents=True)
+
+    def land(name, rows):
+        rows.to_parquet(landing / name, index=False, coerce_timestamps="us")
+
+    def ingested():
+        ingest.ingest_landed_files(spark, f"{scratch}/landing", f"{scratch}/processed", f"{scratch}/rejects", f"{scratch}/ckpt")
+        return dict(spark.read.parquet(f"{scratch}/processed").groupBy("source_file").count().collect())
+
+    land("good.parquet", trips[:10])
+    land("short.parquet", trips.drop(columns="total_amount"))
+    land("damaged.parquet", trips)
+    # Made-up damage for the test: zeros in place of all data before the footer.
+    data = (landing / "damaged.parquet").read_bytes()
+    footer = int.from_bytes(data[-8:-4], "little") + 8
+    (landing / "damaged.parquet").write_bytes(b"PAR1" + bytes(len(data) - footer - 4) + data[-footer:])
+    assert ingested() == {"data/ingest/good.parquet": 10}
+    reasons = {r.object_key.split("/")[-1]: r.reason.split(":")[0] for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert reasons == {"short.parquet": "missing column", "damaged.parquet": "unreadable"}
+
+    land("good.parquet", trips[:25])
+    land("damaged.parquet", trips)
+    for _ in range(2):
+        assert ingested() == {"data/ingest/good.parquet": 25, "data/ingest/damaged.parquet": 50}
+
+
 def test_zone_enrichment_keeps_every_row(spark, odd_dir):
     out = jobs.stream_zone_enrichment(spark, odd_dir)
     assert out.count() == load_trip_tables(spark, odd_dir).count()
