@@ -6,6 +6,11 @@ of leading zeros and the bits behind them.  Documents that agree on a band of
 registers are candidates; the share of equal registers, corrected for those
 that agree by accident, estimates their similarity; pairs that may reach the
 threshold are confirmed on their full sets.
+
+Documents that resemble a large group without belonging to it would meet all
+of it.  They are compared with it in tiles of bounded size, by a string of bits
+that a shingle flips: two strings differ in about as many bits as their sets do
+in shingles, so that only pairs near the threshold leave a tile.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +37,9 @@ ROWS_AT_ONCE = 1 << (64 - ITEM_BITS)
 ACCIDENTAL = 0.17 / (1 << MANTISSA_BITS)
 #: Standard errors that an estimate may lie below the threshold and still be confirmed or refuted on the full sets.
 ERRORS = 4
+PARITY_BITS = 2048
+#: About so many documents are compared with as many others at once.
+TILE = 2048
 
 
 def shingle_items(some: Texts, words: int) -> np.ndarray:
@@ -65,6 +74,23 @@ def sketch(rows: np.ndarray, items: np.ndarray, n: int) -> np.ndarray:
     return ((HASH_BITS + 1 - exponent) * (1 << MANTISSA_BITS) + ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int64)).astype("<u2").reshape(n, REGISTERS)
 
 
+def parities(rows: np.ndarray, items: np.ndarray, n: int) -> np.ndarray:
+    """A string of bits for each of ``n`` sets, in which every item flips one."""
+    bit = mixed(items ^ np.uint64(3)) % np.uint64(PARITY_BITS)
+    out = np.zeros(n * (PARITY_BITS // 64), np.uint64)
+    np.bitwise_xor.at(out, rows * (PARITY_BITS // 64) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return out.reshape(n, -1)
+
+
+def most_flipped(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Bits in which two sets of ``sizes`` items together may differ if they are as similar as wanted."""
+    apart = sizes * (1 - similarity) / (1 + similarity)
+    m = PARITY_BITS
+    one, two = (1 - 2 / m) ** apart, (1 - 4 / m) ** apart
+    spread = np.sqrt(np.maximum(m + m * (m - 1) * two - (m * one) ** 2, 0)) / 2
+    return np.minimum(apart, m * (1 - one) / 2 + ERRORS * spread) + 1e-6
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     for first in range(0, len(batch), ROWS_AT_ONCE):
         part = batch.slice(first, ROWS_AT_ONCE)
@@ -82,13 +108,14 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
                 edges = np.concatenate([[0], np.cumsum(counts)])
                 sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(mixed(items ^ np.uint64(s)))])[edges]).view(np.int64) for s in (1, 2)]
                 registers = sketch(rows, items, len(some))
+                packed = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (registers, parities(rows, items, len(some)))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts), *map(pa.array, sums), pa.array([r.tobytes() for r in registers], pa.binary())],
-                    ["doc_id", "n_shingles", "low", "high", "registers"],
+                    [part.column("doc_id"), pa.array(counts), *map(pa.array, sums), *packed],
+                    ["doc_id", "n_shingles", "low", "high", "registers", "parity"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n_shingles long, low long, high long, registers binary")
+    return documents.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n_shingles long, low long, high long, registers binary, parity binary")
 
 
 def _sets(documents: DataFrame, words: int) -> DataFrame:
@@ -130,6 +157,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def _near_strays(placed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a band's strays and its documents of other groups that may reach ``similarity``.
+
+    ``placed`` holds band, id, own (its group) and main (the group of the
+    band's hub).  A band is dealt to tiles of strays and others, so no task
+    gets a whole large band; a band of two is settled by its hub.
+    """
+    kind = placed.schema["id"].dataType.simpleString()
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(pc.equal(tile["asks"], asks)) for asks in (True, False)]
+        x, y = (np.frombuffer(b"".join(t["parity"].to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for t in sides)
+        (n, own), (m, other) = ((t["n"].to_numpy(), t["own"].to_numpy()) for t in sides)
+        found = [
+            np.flatnonzero((other != own[i]) & (np.bitwise_count(y ^ x[i]).sum(axis=1) <= most_flipped(m + n[i], similarity)))
+            for i in range(len(x))
+        ]
+        a = np.repeat(np.arange(len(x)), [len(f) for f in found])
+        b = np.concatenate([np.zeros(0, np.int64), *found])
+        return pa.table({"a": sides[0]["id"].take(pa.array(a)), "b": sides[1]["id"].take(pa.array(b))})
+
+    stray = F.col("own") != F.col("main")
+    crowded = placed.groupBy("band").agg(F.count("*").alias("size"), F.count_if(stray).alias("strays")).where("size > 2 and strays > 0")
+    rows = placed.join(crowded, "band").join(nodes.select("id", "n", "parity"), "id")
+    tiles = {"asking": F.ceil(F.col("strays") / TILE), "asked": F.ceil(F.col("size") / TILE)}
+
+    def side(some: DataFrame, asks: bool, dealt: str, repeated: str) -> DataFrame:
+        return some.select(
+            "band",
+            F.pmod(F.xxhash64("id"), tiles[dealt]).alias(dealt),
+            F.explode(F.sequence(F.lit(0).cast("long"), tiles[repeated] - 1)).alias(repeated),
+            F.lit(asks).alias("asks"),
+            "id",
+            F.xxhash64("own").alias("own"),
+            "n",
+            "parity",
+        )
+
+    both = side(rows.where(stray), True, "asking", "asked").unionByName(side(rows, False, "asked", "asking"))
+    near = both.groupBy("band", "asking", "asked").applyInArrow(compare, f"a {kind}, b {kind}")
+    return near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _bands() -> Column:
     width = 2 * BAND_REGISTERS
     return F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])
@@ -147,14 +217,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Equal sets are one node.  Each band's documents are compared with one of
     them first; whoever doesn't end up in its group is then compared with
-    every other document of the band, so large groups cost a few comparisons
-    for each member and no link within a band is lost.  Two documents at the
+    every other document of the band, in tiles, so large groups cost a few
+    comparisons for each member and no link within a band is lost.  Two documents at the
     threshold share none of the 40 bands with a probability of 5 in a million.
     """
     sketches = staged(_sketches(documents, words), "sketches")
     filled = sketches.where("doc_id is not null and n_shingles > 0")
     nodes = staged(
-        filled.groupBy("low", "high").agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n"), F.first("registers").alias("registers")), "sets"
+        filled.groupBy("low", "high").agg(
+            F.min("doc_id").alias("id"), F.min("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("parity").alias("parity")
+        ),
+        "sets",
     )
     # A set of n items is alike but not equal to another only if n / (n + 1) is enough.
     bands = nodes.where(F.col("n") * (100 - percent) >= percent).select("id", F.explode(_bands()).alias("band"))
@@ -174,16 +247,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("band", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "hub").alias("main"))
     )
     placed = staged(placed, "placed")
-    strays = placed.where("own <> main").select("band", F.col("id").alias("a"), F.col("own").alias("apart"))
-    # Two strays of a band meet once.
-    rest = strays.join(placed, "band").where("apart <> own and (own = main or id < a)").select("a", F.col("id").alias("b")).distinct()
-    more = _confirmed(_likely(rest, nodes, percent / 100), sets, percent)
+    near = _near_strays(placed, nodes, percent / 100)
+    more = _confirmed(_likely(near, nodes, percent / 100), sets, percent)
     groups = connected(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     component = nodes.join(groups, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component_id"))
     component = staged(component, "components")
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
-    found = sketches.where(~alone).drop("registers").join(component, ["low", "high"]).select("doc_id", "n_shingles", "component_id")
+    found = sketches.where(~alone).drop("registers", "parity").join(component, ["low", "high"]).select("doc_id", "n_shingles", "component_id")
     return found.union(sketches.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )

@@ -11,7 +11,7 @@ import numpy as np
 
 from cabflow.llm.components import connected
 from cabflow.llm.merging import front_code, front_decode, merge
-from cabflow.llm.near_duplicates import near_duplicates
+from cabflow.llm.near_duplicates import most_flipped, near_duplicates, parities
 from cabflow.llm.near_vectors import near_vectors
 from cabflow.llm.passages import WIDTH, remove_repeated_passages
 
@@ -134,3 +134,33 @@ def test_repeated_passages_equal_brute_force(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = remove_repeated_passages(table).collect()
     assert {r.doc_id: (len(r.removed), hashlib.sha256(bytes(r.remaining)).digest()) for r in found} == wanted
+
+
+def test_documents_that_barely_miss_a_large_group_find_their_links_in_tiles(spark, monkeypatch):
+    """Copies of one text with one to twelve new words in 60, compared in tiles of a few rows."""
+    monkeypatch.setattr("cabflow.llm.near_duplicates.TILE", 16)
+    chance = random.Random(11)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for place in chance.sample(range(60), 1 + i % 12):
+            copy[place] = f"new{i}x{place}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i : i + 2]) for i in range(59)} for t in texts]
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    low = smallest(links, list(range(150)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.component_id for r in near_duplicates(table, words=2, percent=80).collect()}
+    assert found == low and len(set(low.values())) > 5
+
+
+def test_flipped_bits_keep_pairs_at_the_threshold():
+    numbers = np.random.default_rng(5)
+    for size in (9, 90, 900, 9000):
+        for _ in range(50):
+            items = numbers.integers(1, 1 << 50, size + size // 9, dtype=np.uint64)
+            rows = np.repeat([0, 1], size)
+            x, y = parities(rows, np.concatenate([items[:size], items[size // 9 :]]), 2)
+            alike = (size - size // 9) / (size + size // 9)
+            assert np.bitwise_count(x ^ y).sum() <= most_flipped(np.array([2 * size]), alike)[0]
