@@ -30,9 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are 80 % alike, the one with the smallest id."""
-    copies = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group whose five-word shingles are 80 % alike, the one with the smallest id.
+
+    Rows that repeat an id, or have none, are told apart, so that one of equal
+    texts stays.  Texts without words are alike if they and their ids are equal.
+    """
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.monotonically_increasing_id()
+    rows = staged(docs.select(*COLUMNS).orderBy(*order).withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = staged(near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80).where("kept"), "kept")
+    found = found.select(F.col("doc_id").alias("row"), "n_shingles")
+    wordless = rows.join(found.where("n_shingles = 0"), "row", "left_semi").groupBy("doc_id", "text").agg(F.min("row").alias("row"))
+    kept = found.where("n_shingles > 0").select("row").union(wordless.select("row"))
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,15 @@ def test_each_stage_takes_effect(spark, mid_dir):
             assert docs.columns == list(corpus_pipeline.COLUMNS)
     assert start > sizes[0] > sizes[1] >= sizes[2] > 0.5 * start
     assert docs.where("size(pieces) > 0").count() > 0.9 * docs.count()
+
+
+def test_a_document_delivered_twice_stays_once(spark, mid_dir):
+    # Made-up texts: repeated ids, texts without an id, and texts without words.
+    text = lambda name: " ".join(f"{name}{i}" for i in range(120))
+    given = [(1, text("a"))] * 2 + [(None, text("b"))] * 3 + [(2, text("c")), (2, text("d")), (3, text("d")), (None, text("d"))] + [(4, "")] * 2 + [(5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in given], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.staged(corpus_pipeline.drop_near_duplicates(spark, docs, mid_dir), "kept")
+    wanted = [(0, text("b")), (1, text("a")), (2, text("c")), (2, text("d")), (4, ""), (5, "")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == wanted
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, mid_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == wanted
