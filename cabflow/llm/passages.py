@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once, by sorted suffixes.
 
-A passage of ``WIDTH`` bytes is repeated if the suffix that starts with it has
-a neighbour in sorted order with the same first ``WIDTH`` bytes.  Sorting every
+A passage of a given width is repeated if the suffix that starts with it has
+a neighbour in sorted order with the same first bytes.  Sorting every
 suffix of a corpus is out of reach, so hashes settle the clear cases first.
 Each start has an anchor, the position of the smallest hash behind it.  Starts
 with one anchor lie next to each other and form a stretch.  What follows an
@@ -28,8 +28,8 @@ from cabflow.llm.staging import schema_with, staged, with_columns
 from cabflow.llm.words import Texts, hashes, ranges, texts
 
 WIDTH = 400
-#: Starts among whose positions an anchor is the smallest, and bytes that its hash covers.
-SPREAD, GRAM = 256, 16
+#: Starts among whose positions an anchor is the smallest, as a share of the width, and bytes that its hash covers.
+SPREAD, GRAM = 0.64, 16
 #: Starts of a cell.
 CELL = 16
 #: Suffixes of a sorted run and, about, of a range that one task merges.
@@ -44,22 +44,22 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _stretches(some: Texts) -> tuple[np.ndarray, ...]:
+def _stretches(some: Texts, width: int) -> tuple[np.ndarray, ...]:
     """Document, first start and number of starts of each stretch, bytes up to its anchor, the hash behind that and of the whole."""
-    size, sums = len(some.data), some.sums()
+    size, sums, spread = len(some.data), some.sums(), int(width * SPREAD)
     lengths = np.diff(some.offsets)
-    long = np.flatnonzero(lengths >= WIDTH)
+    long = np.flatnonzero(lengths >= width)
     if not len(long):
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     at = np.arange(size)
     value = hashes(sums, at, np.minimum(at + GRAM, size)) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
-    blocks = np.full((size // SPREAD + 2) * SPREAD, np.iinfo(np.uint64).max)
+    blocks = np.full((size // spread + 2) * spread, np.iinfo(np.uint64).max)
     blocks[:size] = value
-    blocks = blocks.reshape(-1, SPREAD)
+    blocks = blocks.reshape(-1, spread)
     since = np.minimum.accumulate(blocks, axis=1).ravel()
     until = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchor = (np.minimum(until[:size], since[SPREAD - 1 : SPREAD - 1 + size]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    firsts, ends = some.offsets[long], some.offsets[long + 1] - WIDTH + 1
+    anchor = (np.minimum(until[:size], since[spread - 1 : spread - 1 + size]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    firsts, ends = some.offsets[long], some.offsets[long + 1] - width + 1
     new = np.zeros(size + 1, bool)
     new[1:size] = anchor[1:] != anchor[:-1]
     new[firsts] = True
@@ -70,24 +70,24 @@ def _stretches(some: Texts) -> tuple[np.ndarray, ...]:
     doc = np.searchsorted(firsts, start, "right") - 1
     end = np.minimum(np.append(start[1:], size), ends[doc])
     place = anchor[start]
-    behind = hashes(sums, place, place + WIDTH - SPREAD + 1)
-    whole = hashes(sums, start, end + WIDTH - 1) + (place - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    behind = hashes(sums, place, place + width - spread + 1)
+    whole = hashes(sums, start, end + width - 1) + (place - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return long[doc], start - firsts[doc], end - start, place - start, behind.view(np.int64), whole.view(np.int64)
 
 
-def _all_stretches(documents: DataFrame) -> DataFrame:
+def _all_stretches(documents: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.asarray(batch.column("row"))
             for some in texts(batch.column("text")):
-                doc, *places, core, whole = _stretches(some)
+                doc, *places, core, whole = _stretches(some, width)
                 columns = [rows[some.first + doc], *(x.astype(np.int32) for x in places), core, whole]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "start", "starts", "back", "core", "whole"])
 
     return documents.select(_row().alias("row"), "text").mapInArrow(cut, STRETCH)
 
 
-def _all_cells(stretches: DataFrame) -> DataFrame:
+def _all_cells(stretches: DataFrame, width: int) -> DataFrame:
     """Cells of stretches (row, start, starts, back, text).  ``core`` hashes the bytes that all starts of a full cell have in common."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,7 @@ def _all_cells(stretches: DataFrame) -> DataFrame:
             row, start, starts, back = (np.asarray(batch.column(c)).astype(np.int64) for c in ("row", "start", "starts", "back"))
             data = b"".join(batch.column("text").to_pylist())
             sums = Texts(0, np.frombuffer(data, np.uint8), np.zeros(1, np.int64)).sums()
-            first = np.cumsum(starts + WIDTH - 1) - (starts + WIDTH - 1)
+            first = np.cumsum(starts + width - 1) - (starts + width - 1)
             far, near = back // CELL, (back - starts + 1) // CELL
             cells = far - near + 1
             own = np.repeat(np.arange(len(row)), cells)
@@ -103,8 +103,8 @@ def _all_cells(stretches: DataFrame) -> DataFrame:
             anchor = first[own] + back[own]
             high = np.minimum(back[own], cell * CELL + CELL - 1)
             low = np.maximum(back[own] - starts[own] + 1, cell * CELL)
-            core = hashes(sums, anchor - cell * CELL, anchor - cell * CELL - CELL + 1 + WIDTH)
-            whole = hashes(sums, anchor - high, anchor - low + WIDTH) + high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            core = hashes(sums, anchor - cell * CELL, anchor - cell * CELL - CELL + 1 + width)
+            whole = hashes(sums, anchor - high, anchor - low + width) + high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             columns = [(start[own] + back[own] - high), high - low + 1, high]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row[own]), *(pa.array(x.astype(np.int32)) for x in columns), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
@@ -125,11 +125,11 @@ def _settled(stretches: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     return hits.where("not mixed").select(*place).union(again.select(*place)), kinds.select("one.*")
 
 
-def _span(first: Column, starts: Column | int = 1) -> list[Column]:
-    return [first.alias("from"), (first + starts + WIDTH - 1).alias("to")]
+def _span(width: int, first: Column, starts: Column | int = 1) -> list[Column]:
+    return [first.alias("from"), (first + starts + width - 1).alias("to")]
 
 
-def _sorted_runs(stretches: DataFrame, splits: list[bytes]) -> DataFrame:
+def _sorted_runs(stretches: DataFrame, splits: list[bytes], width: int) -> DataFrame:
     """Front-coded runs, cut at ``splits``, and, without a range, the suffixes that are repeated within a run."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def _sorted_runs(stretches: DataFrame, splits: list[bytes]) -> DataFrame:
             strings = [waiting[i][0] for i in keep]
             cuts = [0, *(bisect_left(strings, s) for s in splits), len(strings)]
             out = [(None, b"", b"", sorted(again))]
-            out += [(part, *front_code(strings[a:b], WIDTH), keep[a:b]) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            out += [(part, *front_code(strings[a:b], width), keep[a:b]) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
             columns = [[part for part, *_ in out], [np.asarray(shared).tobytes() if part is not None else b"" for part, shared, *_ in out], [rest for *_, rest, _ in out]]
             owners = [([waiting[i][1] for i in some], [waiting[i][2] for i in some]) for *_, some in out]
             waiting.clear()
@@ -158,7 +158,7 @@ def _sorted_runs(stretches: DataFrame, splits: list[bytes]) -> DataFrame:
 
         for batch in batches:
             for row, start, text in zip(*(batch.column(c).to_pylist() for c in ("row", "start", "text")), strict=True):
-                waiting += [(text[i : i + WIDTH], row, start + i) for i in range(len(text) - WIDTH + 1)]
+                waiting += [(text[i : i + width], row, start + i) for i in range(len(text) - width + 1)]
                 if len(waiting) >= RUN_SUFFIXES:
                     yield run()
         if waiting:
@@ -167,7 +167,7 @@ def _sorted_runs(stretches: DataFrame, splits: list[bytes]) -> DataFrame:
     return stretches.mapInArrow(sort, "part int, shared binary, rests binary, rows array<long>, firsts array<int>")
 
 
-def _merged(runs: DataFrame, ranges_: int) -> DataFrame:
+def _merged(runs: DataFrame, ranges_: int, width: int) -> DataFrame:
     """Suffixes of the runs that have an equal neighbour once a range is merged."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +177,10 @@ def _merged(runs: DataFrame, ranges_: int) -> DataFrame:
                 parts.setdefault(part.as_py(), []).append((np.frombuffer(shared.as_py(), np.uint16), rests.as_py(), *(np.asarray(o.values) for o in owners)))
         for some in parts.values():
             places, last, again = [-1] * len(some), None, []
-            for known, run, _ in merge([front_decode(shared, rests, WIDTH) for shared, rests, *_ in some]):
+            for known, run, _ in merge([front_decode(shared, rests, width) for shared, rests, *_ in some]):
                 places[run] += 1
                 here = run, places[run]
-                if known == WIDTH:
+                if known == width:
                     again += [last, here]
                 last = here
             yield pa.RecordBatch.from_arrays(
@@ -190,18 +190,18 @@ def _merged(runs: DataFrame, ranges_: int) -> DataFrame:
     return runs.where("part is not null").repartition(ranges_, "part").mapInArrow(join, "row long, first int")
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Bytes of ``documents`` (doc_id, text) covered by a string of 400 bytes that also starts elsewhere: row, from, to.
+def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Bytes of ``documents`` (doc_id, text) covered by a string of ``width`` bytes that also starts elsewhere: row, from, to.
 
     ``row`` is the hash of doc_id and text; spans may overlap and repeat.
     """
-    whole, rest = _settled(_all_stretches(documents), "stretches")
-    cut = lambda text, first: F.substring(text, first + 1, F.col("starts") + WIDTH - 1).alias("text")
+    whole, rest = _settled(_all_stretches(documents, width), "stretches")
+    cut = lambda text, first: F.substring(text, first + 1, F.col("starts") + width - 1).alias("text")
     place = ("row", "start", "starts", "back")
     text = documents.select(_row().alias("row"), F.col("text").cast("binary").alias("text"))
     rest = staged(text.join(rest, "row").select(*place, cut(F.col("text"), F.col("start"))).dropDuplicates(["row", "start"]), "rest")
-    cells, borders = _settled(_all_cells(rest), "cells")
-    spans = whole.union(cells).select("row", *_span(F.col("start"), F.col("starts")))
+    cells, borders = _settled(_all_cells(rest, width), "cells")
+    spans = whole.union(cells).select("row", *_span(width, F.col("start"), F.col("starts")))
     within = (F.col("start") >= F.col("from")) & (F.col("start") < F.col("from") + F.col("all"))
     open_ = staged(
         rest.select("row", F.col("start").alias("from"), F.col("starts").alias("all"), "text")
@@ -210,20 +210,56 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         .select("row", "start", cut(F.col("text"), F.col("start") - F.col("from"))),
         "open",
     )
-    suffixes = open_.agg(F.sum(F.length("text") - WIDTH + 1)).first()[0] or 0
+    suffixes = open_.agg(F.sum(F.length("text") - width + 1)).first()[0] or 0
     if not suffixes:
         return spans
     parts = 1 + suffixes // RANGE_SUFFIXES
     sample = open_.select("text").orderBy(F.xxhash64("row", "start")).limit(SPLIT_SAMPLE).collect()
-    sample = sorted(bytes(r["text"])[(i := n * 97 % (len(r["text"]) - WIDTH + 1)) : i + WIDTH] for n, r in enumerate(sample))
+    sample = sorted(bytes(r["text"])[(i := n * 97 % (len(r["text"]) - width + 1)) : i + width] for n, r in enumerate(sample))
     splits = [sample[len(sample) * i // parts] for i in range(1, parts)]
-    runs = staged(_sorted_runs(open_, splits), "runs")
+    runs = staged(_sorted_runs(open_, splits, width), "runs")
     again = runs.where("part is null").select(F.explode(F.arrays_zip("rows", "firsts")).alias("x")).select("x.rows", "x.firsts")
-    return spans.union(again.union(_merged(runs, parts)).toDF("row", "first").select("row", *_span(F.col("first"))))
+    return spans.union(again.union(_merged(runs, parts, width)).toDF("row", "first").select("row", *_span(width, F.col("first"))))
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs more than once, wherever it occurs.
+def _repeated_words(documents: DataFrame, spans: DataFrame, words: int) -> DataFrame:
+    """Runs of ``words`` whole words within ``spans`` (row, spans) that occur more than once: row, from, to."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.asarray(batch.column("row"))
+            for some in texts(batch.column("text")):
+                starts, ends, before = some.words()
+                found = batch.column("spans").slice(some.first, len(some))
+                shift = np.repeat(some.offsets[:-1], np.asarray(found.value_lengths()))
+                change = np.zeros(len(some.data) + 1, np.int64)
+                np.add.at(change, np.asarray(found.flatten().field(0)) + shift, 1)
+                np.add.at(change, np.asarray(found.flatten().field(1)) + shift, -1)
+                gaps = np.cumsum(np.cumsum(change) == 0)
+                text = np.repeat(np.arange(len(some)), np.diff(before))
+                first = np.arange(max(0, len(starts) - words + 1))
+                last = first + words - 1
+                # No byte of the run, its first included, lies outside the spans.
+                first = first[(text[first] == text[last]) & (gaps[ends[last] - 1] == np.concatenate([[0], gaps])[starts[first]])]
+                text, start, end = text[first], starts[first], ends[first + words - 1]
+                places = [(x - some.offsets[text]).astype(np.int32) for x in (start, end)]
+                columns = [rows[some.first + text], *places, hashes(some.sums(), start, end).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "from", "to", "run"])
+
+    both = documents.select(_row().alias("row"), "text").join(spans, "row")
+    found = staged(both.mapInArrow(runs, "row long, from int, to int, run long"), "word-runs")
+    return found.join(found.groupBy("run").count().where("count > 1").select("run"), "run").select("row", "from", "to")
+
+
+def _by_row(spans: DataFrame, label: str) -> DataFrame:
+    return staged(spans.distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("spans")), label)
+
+
+def remove_repeated_passages(documents: DataFrame, width: int = WIDTH, words: int | None = None) -> DataFrame:
+    """Cut every passage of ``width`` bytes or more that occurs more than once, wherever it occurs.
+
+    With ``words``, a passage is a run of at least so many whole words instead,
+    whatever their length; ``width`` has no effect then.
 
     ``documents`` needs doc_id and text; other columns stay.  Adds ``removed``,
     the cut spans as ``from`` and ``to`` in bytes of the UTF-8 text, and
@@ -233,10 +269,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     remainder.
     """
     documents = documents.drop("removed", "remaining")
-    spans = staged(
-        repeated_spans(documents.select("doc_id", "text")).distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("spans")),
-        "spans",
-    )
+    # Words have a byte each and one between them at least, so a repeated run of words lies within repeated strings of that width.
+    spans = _by_row(repeated_spans(documents.select("doc_id", "text"), 2 * words - 1 if words else width), "spans")
+    if words:
+        spans = _by_row(_repeated_words(documents, spans, words), "word-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

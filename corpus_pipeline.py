@@ -45,14 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur more than once; those of nothing else go."""
-    cut = remove_repeated_passages(docs)
+    """Documents without the passages of more than 50 words that occur more than once; those of nothing else go."""
+    cut = remove_repeated_passages(docs, words=51)
     some = F.size("removed") > 0
-    # A cut may part a character; what is left of it is dropped.
-    text = F.when(some, F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
+    text = F.when(some, F.col("remaining").cast("string")).otherwise(F.col("text"))
     return (
-        cut.where(~some | (F.length("remaining") > 0))
-        .withColumn("text", text)
+        cut.withColumn("text", text)
+        .where(~some | F.col("text").rlike(r"[^ \t-\r]"))
         .withColumn("n_chars", F.when(some, F.length("text").cast("long")).otherwise(F.col("n_chars")))
         .select(*COLUMNS)
     )
