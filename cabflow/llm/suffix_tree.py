@@ -3,8 +3,13 @@
 Words are spelt byte by byte with a blank behind each; an end closes the text.
 The tree keeps a context of up to five bytes only if what follows it differs
 enough from what follows the context one byte shorter.  Its next-byte
-distributions are smoothed with those of the shorter context.  A text is
-scored by one walk: each state is the longest kept context that ends here.
+distributions are smoothed with those of the shorter context.  A byte is
+scored after the longest kept context that ends before it.
+
+Contexts of up to two bytes fit in memory.  Those above grow with the corpus
+and stay in tables: what ends in the same three bytes is a branch of the tree,
+and each task settles some branches.  The probabilities of frequent grams are
+sent to every task; all others are joined.
 """
 
 from __future__ import annotations
@@ -22,16 +27,14 @@ from cabflow.llm.words import LOWER, Texts, hashes, texts
 
 DEPTH = 5
 END, BLANK = 0, 32
-#: A context occurs in at least this share of all places, so a level of the tree has no more than 100,000.
-LEAST_SHARE = 1e-5
 #: Nats a context must save over the shorter one, for all places it occurs in together.
 LEAST_GAIN = 8.0
 #: Weight of the shorter context's distribution, as a number of observations.
 SMOOTHING = 3.0
 #: Different grams that a task holds before it adds up equal ones.
 GRAMS_AT_ONCE = 1 << 23
-#: Texts are cut into so many pieces, which are walked side by side.
-LANES = 4096
+#: Grams whose probabilities are sent to every task, at most.
+FREQUENT_GRAMS = 1 << 20
 
 
 def _spelt(some: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -96,116 +99,135 @@ def _counted(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """For each state and byte the log10 probability of the byte and the state after it; state 0 is the empty context."""
+    """Log10 probabilities of each byte after short contexts, the row of each two bytes in them, and the counts of all grams."""
 
-    follow: np.ndarray
     cost: np.ndarray
+    state: np.ndarray
+    grams: DataFrame
 
 
-def _tree(levels: list[dict[int, dict[int, int]]]) -> SuffixTree:
-    """``levels``: for each length, contexts (last byte lowest) with the counts of what follows."""
-    total = np.ones(256)
-    for byte, n in levels[0].get(0, {}).items():
-        total[byte] += n
-    dists: dict[tuple[int, int], np.ndarray] = {(0, 0): total / total.sum()}
-
-    def shorter(depth: int, context: int) -> np.ndarray:
-        while True:
-            depth -= 1
-            context &= (1 << 8 * depth) - 1
-            if (depth, context) in dists:
-                return dists[depth, context]
-
-    for depth, contexts in enumerate(levels[1:], 1):
-        for context, after in contexts.items():
-            base = shorter(depth, context)
-            seen, n = np.array(list(after)), np.array(list(after.values()), float)
-            own = base * (SMOOTHING / (n.sum() + SMOOTHING))
-            own[seen] += n / (n.sum() + SMOOTHING)
-            if (n * np.log(own[seen] / base[seen])).sum() >= LEAST_GAIN:
-                dists[depth, context] = own.astype(np.float32)
-    # The walk passes from a context to a longer one, so all beginnings of a kept context are states as well.
-    states = {(0, 0): 0}
-    for depth, context in list(dists):
-        for length in range(1, depth + 1):
-            states.setdefault((length, context >> 8 * (depth - length)), len(states))
-    follow, cost = np.zeros((len(states), 256), np.int32), np.zeros((len(states), 256), np.float32)
-    for (depth, context), state in sorted(states.items()):
-        if depth:
-            length, rest = depth - 1, context & (1 << 8 * (depth - 1)) - 1
-            while (length, rest) not in states:
-                length -= 1
-                rest &= (1 << 8 * length) - 1
-            follow[state] = follow[states[length, rest]]
-            cost[state] = cost[states[length, rest]]
-        if (depth, context) in dists:
-            cost[state] = np.log10(dists[depth, context])
-        if depth < DEPTH:
-            for byte in range(256):
-                longer = states.get((depth + 1, context << 8 | byte))
-                if longer is not None:
-                    follow[state, byte] = longer
-    return SuffixTree(follow, cost)
+def _longer(base: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Distributions after contexts with these counts, or ``base``, those after the shorter ones, where they differ too little."""
+    total = counts.sum(axis=1, keepdims=True)
+    own = (counts + SMOOTHING * base) / (total + SMOOTHING)
+    return np.where((counts * np.log(own / base)).sum(axis=1, keepdims=True) >= LEAST_GAIN, own, base)
 
 
 def learn_suffix_tree(documents: DataFrame) -> SuffixTree:
     """Learn from every whole text of ``documents`` (text); without any, all bytes are equally likely.
 
-    Counts cover all texts.  What reaches the driver are the contexts in at
-    least 0.001 % of all places, so their number has a bound at any size.
+    Only the counts of three bytes in a row reach the driver, whose number the
+    alphabet limits.
     """
-    grams = staged(_counted(documents), "grams")
-    places = grams.agg(F.sum("n")).first()[0] or 0
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    before = F.shiftrightunsigned("gram", 8)
-    context = before.bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
-    contexts = (
-        grams.select("gram", "n", depth)
-        .groupBy("depth", context.alias("context"), F.col("gram").bitwiseAND(255).alias("next"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("depth", "context")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("next", "n"))).alias("after"))
-        .where(F.col("total") >= LEAST_SHARE * places)
-    )
-    levels: list[dict[int, dict[int, int]]] = [{} for _ in range(DEPTH + 1)]
-    for r in contexts.select("depth", "context", "after").collect():
-        levels[r["depth"]][r["context"]] = r["after"]
-    return _tree(levels)
-
-
-def _costs(tree: SuffixTree, symbols: np.ndarray) -> np.ndarray:
-    """Log10 probability of each symbol after those before it.  Pieces start a context early, as no state looks further back."""
-    length = max(256, -(-len(symbols) // LANES))
-    lanes = -(-len(symbols) // length)
-    padded = np.zeros(DEPTH + lanes * length, np.uint8)
-    padded[DEPTH : DEPTH + len(symbols)] = symbols
-    columns = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, DEPTH + length)[::length].T)
-    out = np.empty((length, lanes), np.float32)
-    follow, cost = tree.follow.ravel(), tree.cost.ravel()
-    state = np.full(lanes, tree.follow[0, END], np.int64)
-    for i, column in enumerate(columns):
-        at = state * 256 + column
-        if i >= DEPTH:
-            out[i - DEPTH] = cost[at]
-        state = follow[at].astype(np.int64)
-    return out.T.ravel()[: len(symbols)]
+    grams = staged(_counted(documents).groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    threes = grams.groupBy(F.col("gram").bitwiseAND(0xFFFFFF).alias("three")).agg(F.sum("n").alias("n")).toArrow()
+    three, n = (np.asarray(threes[c]).astype(np.int64) for c in ("three", "n"))
+    every = np.bincount(three & 0xFF, n, 256) + 1
+    one = _longer(np.tile(every / every.sum(), (256, 1)), np.bincount(three & 0xFFFF, n, 1 << 16).reshape(256, 256))
+    pairs, pair = np.unique(three >> 8, return_inverse=True)
+    two = _longer(one[pairs & 0xFF], np.bincount(pair << 8 | three & 0xFF, n, len(pairs) << 8).reshape(-1, 256))
+    state = np.arange(1 << 16) & 0xFF
+    state[pairs] = 256 + np.arange(len(pairs))
+    return SuffixTree(np.log10(np.concatenate([one, two])).astype(np.float32), state, grams)
+
+
+def _branch_costs(grams: np.ndarray, n: np.ndarray, cost: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different grams of whole branches, and the log10 probability of each one's last byte after those before it."""
+    shorter, chance = np.zeros(0, np.int64), np.zeros(0)
+    for depth in range(3, DEPTH + 1):
+        keys, place = np.unique(grams & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+        if depth == 3:
+            base = 10.0 ** cost[state[keys >> 8 & 0xFFFF], keys & 0xFF].astype(float)
+        else:
+            base = chance[np.searchsorted(shorter, keys & (1 << 8 * depth) - 1)]
+        counts = np.bincount(place, n, len(keys))
+        context = keys >> 8
+        new = np.concatenate([[True], context[1:] != context[:-1]])
+        first, own = np.flatnonzero(new), np.cumsum(new) - 1
+        after = (counts + SMOOTHING * base) / (np.add.reduceat(counts, first)[own] + SMOOTHING)
+        kept = np.add.reduceat(counts * np.log(after / base), first) >= LEAST_GAIN
+        shorter, chance = keys, np.where(kept[own], after, base)
+    return shorter, np.log10(chance)
+
+
+def _gram_costs(grams: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Log10 probability of the last byte of each gram (gram, n); all grams of the tree must be among them."""
+    shared = grams.sparkSession.sparkContext.broadcast((tree.cost, tree.state))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = [(np.asarray(b.column("gram")), np.asarray(b.column("n"))) for b in batches if len(b)]
+        if some:
+            keys, costs = _branch_costs(*map(np.concatenate, zip(*some, strict=True)), *shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(costs)], ["gram", "cost"])
+
+    branch = F.shiftrightunsigned("gram", 8).bitwiseAND(0xFFFFFF)
+    return grams.select("gram", "n").repartition(branch).mapInArrow(settle, "gram long, cost double")
+
+
+def _frequent_costs(tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent grams, sorted, with their costs."""
+    size = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for r in sorted(tree.grams.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > FREQUENT_GRAMS:
+            break
+        least = r["size"]
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0)
+    table = _gram_costs(tree.grams, tree).join(tree.grams.where(size >= least).select("gram"), "gram").toArrow()
+    order = np.argsort(np.asarray(table["gram"]))
+    return np.asarray(table["gram"])[order], np.asarray(table["cost"])[order]
+
+
+class _Finder:
+    """Places of integers in a sorted array, most of them by one look into a table of hashes."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys, self.bits = keys, max(1, (4 * len(keys)).bit_length())
+        self.slots = np.zeros(1 << self.bits, np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, x: np.ndarray) -> np.ndarray:
+        return (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def __call__(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each integer, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(x), np.int64), np.zeros(len(x), bool)
+        at = self.slots[self._slot(x)]
+        hit = self.keys[at] == x
+        left = np.flatnonzero(~hit)
+        at[left] = np.minimum(np.searchsorted(self.keys, x[left]), len(self.keys) - 1)
+        hit[left] = self.keys[at[left]] == x[left]
+        return at, hit
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Add ``score``, the log10 probability of each whole text (null: empty), its end included; other columns stay."""
-    documents = documents.drop("score")
-    shared = documents.sparkSession.sparkContext.broadcast((tree.follow, tree.cost))
+    documents = documents.drop("score").withColumn("_place", F.monotonically_increasing_id())
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SuffixTree(*shared.value)
+        keys, costs = shared.value
+        find, costs = _Finder(keys), np.append(costs, 0.0)
         for batch in batches:
-            scores = []
+            scores, rare, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for some in texts(batch.column("text")):
                 symbols, starts = _spelt(some)
-                scores.append(np.add.reduceat(_costs(model, symbols).astype(np.float64), starts[:-1]))
-            yield with_columns(batch, score=pa.array(np.concatenate(scores) if scores else np.zeros(0)))
-
-    return documents.mapInArrow(score, schema_with(documents, score="double"))
+                grams = _grams(symbols).view(np.int64)
+                at, hit = find(grams)
+                scores.append(np.add.reduceat(np.where(hit, costs[at], 0.0), starts[:-1]))
+                rare.append(grams[~hit])
+                sizes.append(np.add.reduceat((~hit).astype(np.int64), starts[:-1]))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(rare)))
+            yield with_columns(batch, score=pa.array(np.concatenate(scores)), _grams=lists)
+
+    scored = staged(documents.mapInArrow(score, schema_with(documents, score="double", _grams="array<long>")), "scored-texts")
+    rare = scored.select("_place", F.explode("_grams").alias("gram"))
+    costs = _gram_costs(tree.grams.union(rare.select("gram", F.lit(0).cast("long")).distinct()), tree)
+    rest = staged(rare.join(costs, "gram").groupBy("_place").agg(F.sum("cost").alias("_rest")), "rare-grams")
+    return scored.join(rest, "_place", "left").withColumn("score", F.col("score") + F.coalesce("_rest", F.lit(0.0))).drop("_place", "_grams", "_rest")
 
 
 #: Words whose counts are sent to every task: the most frequent ones.  All others are joined.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import re
@@ -82,6 +83,37 @@ def test_suffix_tree_is_a_distribution_and_learns(spark, odd, mid_dir):
     assert all(s < 0 for s in walked.values())
 
 
+@pytest.mark.parametrize("frequent", [0, 60, 1 << 20])
+def test_suffix_tree_equals_a_plain_one(odd, monkeypatch, frequent):
+    monkeypatch.setattr("cabflow.llm.suffix_tree.FREQUENT_GRAMS", frequent)
+    spell = lambda t: b"".join(w.encode().lower().replace(b"\0", b"\1") + b" " for w in WORD.findall(t or "")) + b"\0"
+    places = lambda t: [((bytes(5) + spell(t))[i : i + 5], b) for i, b in enumerate(spell(t))]
+    counts = [Counter((c[5 - d :], b) for i, t in enumerate(TEXTS) if i % 2 == 0 for c, b in places(t) * 2) for d in range(6)]
+    after = [{} for _ in counts]
+    for level, some in zip(after, counts, strict=True):
+        for (context, byte), n in some.items():
+            level.setdefault(context, {})[byte] = n
+
+    @functools.cache
+    def chance(context: bytes, byte: int) -> float:
+        seen = after[len(context)].get(context, {})
+        total = sum(seen.values())
+        if not context:
+            return (seen.get(byte, 0) + 1) / (total + 256)
+        own = lambda b: (seen.get(b, 0) + 3 * chance(context[1:], b)) / (total + 3)
+        gain = sum(n * math.log(own(b) / chance(context[1:], b)) for b, n in seen.items())
+        return own(byte) if gain >= 8 else chance(context[1:], byte)
+
+    for r in score_texts(odd, learn_suffix_tree(odd.where("doc_id % 2 = 0"))).collect():
+        assert r.score == pytest.approx(sum(math.log10(chance(c, b)) for c, b in places(TEXTS[r.doc_id])), rel=1e-5), r.doc_id
+
+
+def test_suffix_tree_keeps_rare_contexts_in_a_large_corpus(spark):
+    documents = spark.createDataFrame([("ab " * 600_000,)] + [("quiz vex",)] * 12, "text string")
+    score = score_texts(documents.where("length(text) < 10"), learn_suffix_tree(documents)).first().score
+    assert score > -15
+
+
 def unigram_model() -> sentencepiece.SentencePieceProcessor:
     """The same pieces as a unigram model."""
     settings = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
