@@ -134,21 +134,24 @@ def links_between(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.n
     """Pairs (query, row) with a cosine of ``least`` or more.
 
     The beam doubles until the audited queries find what a scan finds.  A query
-    whose beam holds nothing but links is answered by a scan of the shard.
+    whose beam holds nothing but links is answered by a scan of the shard, as
+    are all queries if no beam passes: some rows may be out of the graph's reach.
     """
     margin = least - 1e-5
     graph32, queries32 = Graph(graph.rows.astype(np.float32), graph.levels), queries.astype(np.float32)
     sample = queries32[:: max(1, len(queries) // AUDITED)]
-    beam = FIRST_BEAM
-    while beam < len(graph.rows) and graph32.recall(sample, beam, margin) < WANTED_RECALL:
+    beam, passed = FIRST_BEAM, False
+    while beam < len(graph.rows) and not (passed := graph32.recall(sample, beam, margin) >= WANTED_RECALL):
         beam *= 2
     found = []
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries32[first : first + QUERIES_AT_ONCE]
-        rows, near = graph32.search(some, beam)
-        full = near.min(axis=1) >= margin
-        query, place = np.nonzero((near >= margin) & ~full[:, None])
-        found.append((first + query, rows[query, place]))
+        full = np.ones(len(some), bool)
+        if passed:
+            rows, near = graph32.search(some, beam)
+            full = near.min(axis=1) >= margin
+            query, place = np.nonzero((near >= margin) & ~full[:, None])
+            found.append((first + query, rows[query, place]))
         query, row = np.nonzero(some[full] @ graph32.rows.T >= margin)
         found.append((first + np.flatnonzero(full)[query], row))
     query, row = (np.concatenate(x) for x in zip(*found, strict=True))

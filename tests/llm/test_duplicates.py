@@ -12,7 +12,7 @@ import numpy as np
 from cabflow.llm.components import connected
 from cabflow.llm.merging import front_code, front_decode, merge
 from cabflow.llm.near_duplicates import most_flipped, near_duplicates, parities
-from cabflow.llm.near_vectors import near_vectors
+from cabflow.llm.near_vectors import LINKS, Graph, links_between, near_vectors
 from cabflow.llm.passages import WIDTH, remove_repeated_passages
 
 ODD = [None, "", "   ", "a", "A", "a b", "\0", "é É"]
@@ -101,6 +101,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == wanted
 
 
+def test_vectors_out_of_the_graphs_reach_are_found():
+    rows = np.repeat(np.eye(20), 3, axis=0)
+    alone = np.tile(np.arange(60, dtype=np.int32)[:, None], (1, 2 * LINKS))
+    query, row = links_between(Graph(rows, [alone]), rows, 0.98)
+    assert set(zip(query.tolist(), row.tolist(), strict=True)) == {(a, b) for a in range(60) for b in range(60) if a // 3 == b // 3}
+
+
 def test_runs_merge_in_order():
     chance = random.Random(2)
     runs = [sorted({bytes(chance.choice(b"ab\0") for _ in range(9)) for _ in range(60)}) for _ in range(5)]
