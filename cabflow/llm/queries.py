@@ -12,6 +12,7 @@ from cabflow.llm.near_vectors import near_vectors
 from cabflow.llm.passages import remove_repeated_passages
 from cabflow.llm.pieces import decode_pieces, encode_pieces
 from cabflow.llm.quality import assess_quality
+from cabflow.llm.repeated_words import remove_repeated_words
 from cabflow.llm.staging import fold
 from cabflow.llm.suffix_tree import learn_suffix_tree, score_texts, score_words
 from cabflow.llm.token_count import count_tokens
@@ -107,3 +108,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once runs of 35 words that occur elsewhere are cut, as counts and a digest."""
+    cut = remove_repeated_words(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("remaining", 256).alias("kept_sha256"))
