@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import reports, series
+from cabflow.operators import reports, rides, series
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.sources.trips import load_trip_tables
 
@@ -91,3 +91,19 @@ def od_travel_time_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.fare_outliers_by_zone(load_trip_tables(spark, data_dir))
+
+
+def ride_pooling_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.ride_pooling_savings(load_trip_tables(spark, data_dir))
+
+
+def peak_rides_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.peak_rides_per_day(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir))
+
+
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.zone_cab_balance(load_trip_tables(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.dashboard_cube(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir))

@@ -28,6 +28,10 @@ CASES = [
     "od_travel_time_median",
     "fare_outliers_by_zone",
     "hourly_speed_profile",
+    "ride_pooling_savings",
+    "peak_rides_per_day",
+    "zone_cab_balance",
+    "dashboard_cube",
 ]
 
 
