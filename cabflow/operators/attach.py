@@ -121,10 +121,11 @@ def salted_left_join(
     n_hot = hot.count()
     hot_bytes = n_hot * row_width(hot.schema)
     hot_b = F.broadcast(hot) if hot_bytes <= broadcast_budget(spark) else hot
+    with_buckets = lambda df: df.join(hot_b, keys, "left") if n_hot else df.withColumn("_buckets", F.lit(None).cast("int"))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     spread = _shuffle_partitions(spark)
     salted_left = (
-        left.join(hot_b, keys, "left")
+        with_buckets(left)
         .withColumn(
             "_salt",
             F.when(~non_null_keys(keys), F.pmod(row_hash, F.lit(spread)) + 1)
@@ -135,7 +136,7 @@ def salted_left_join(
         .drop("_buckets")
     )
     salted_right = (
-        right.join(hot_b, keys, "left")
+        with_buckets(right)
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
         .withColumn("_salt", F.col("_salt").cast("long"))
         .drop("_buckets")

@@ -74,13 +74,3 @@ def with_trip_features(df: DataFrame) -> DataFrame:
     out = with_pickup_date(with_pickup_calendar(df))
     out = with_fare_per_minute(with_duration_minutes(with_duration_seconds(out)))
     return with_fare_per_distance(out)
-
-
-def with_speed(df: DataFrame) -> DataFrame:
-    """Add ride_duration_seconds and speed_mph (NULL unless the duration is positive)."""
-    if "ride_duration_seconds" not in df.columns:
-        df = with_duration_seconds(df)
-    secs = F.col("ride_duration_seconds")
-    return df.withColumn(
-        "speed_mph", F.when(secs > 0, F.col("trip_distance") / (secs / F.lit(3600.0)))
-    )

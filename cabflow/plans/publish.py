@@ -9,23 +9,32 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.paths import object_key
+from cabflow.functions.paths import file_month, object_key
 from cabflow.operators import enrich, quality
 from cabflow.operators.arrivals import arrival_manifest, is_trip_file_key, notice_reconciliation as reconcile
 from cabflow.operators.attach import fits_broadcast, pin
-from cabflow.operators.features import with_pickup_date
-from cabflow.session import scratch_dir
+from cabflow.operators.features import with_duration_seconds, with_fare_per_minute, with_pickup_date
+from cabflow.operators.lookup import with_zone_names
+from cabflow.schema import TRIP_COLUMN_NAMES
+from cabflow.session import scratch_dir, stored
 from cabflow.sources import sinks
-from cabflow.sources.tables import read_arrival_notices, read_landed_objects, read_table
-from cabflow.sources.trips import LandedFiles, canonical_trips, damaged_files, load_trip_tables, read_trip_files
+from cabflow.sources.tables import read_arrival_notices, read_landed_objects, read_table, read_taxi_zones
+from cabflow.sources.trips import canonical_trips, damaged_files, load_trip_tables, read_trip_files
 
 LANDING_BUCKET = "tripyard-landing"
 LEGACY_PREFIX = "data/ingest/legacy/"
 
+# What became of a landed file.
+FILE_LOG = "object_key string, rows long, reason string"
+
+# Landed files that one run of a job takes.
+FILES_PER_RUN = 1000
+
 # Ad hoc SQL over the published table: per-file vendor totals repeat on every
 # trip, so take them once per (file, vendor) before adding files up.
 PROCESSED_VENDOR_TOTALS_SQL = """
@@ -76,54 +85,91 @@ def process_landed_files(
     rejects_path: str,
     reports_dir: str | None = None,
     job: Callable[[DataFrame], DataFrame] = enrich.enrich_hourly,
+    log_path: str | None = None,
 ) -> int:
     """Run a job on landed trip files; report what a load must see.
 
     ``job`` adds the per-file totals: ``enrich_hourly`` or ``enrich_vendor``.
 
-    Files are read grouped by layout; each file's ``source_file`` is its key
-    relative to ``bucket_root`` (unless the file carries the column itself).
-    Unreadable files, also those with damaged data behind a whole footer, files
-    without a needed column and non-trip files are written to ``rejects_path``
-    with the reason and the others still load; what an earlier version of a
-    rejected file left in ``processed_dir`` stays.  With ``reports_dir`` the load also
+    Each file's ``source_file`` is its key relative to ``bucket_root`` (unless
+    the file carries the column itself).  Unreadable files, also those with
+    damaged data behind a whole footer, files without a needed column and
+    non-trip files are written to ``rejects_path`` with the reason and the
+    others still load; what an earlier version of a rejected file left in
+    ``processed_dir`` stays.  The files are read once, whether some are bad or
+    not.  ``log_path`` gets a row for each file: object_key, the rows it added
+    and the reason if it was rejected.  With ``reports_dir`` the load also
     writes, per file, the quality report (``quality/``) and the count of raw
     values that failed conversion per drifting column (``conversion/``), each
     replacing the file's earlier report.  Returns the number of rejected files.
     """
     keys = {p: object_key(p, bucket_root) for p in paths}
-    landed = read_trip_files(spark, paths, source_names=keys)
-    rejects = landed.rejects
-    try:
-        _write_landed(landed, job, processed_dir, reports_dir)
-    except Exception:
-        rejected = {p for p, _ in rejects}
-        damaged = damaged_files(spark, [p for p in paths if p not in rejected])
-        if not damaged:
-            raise
-        rejects = rejects + damaged
-        rejected |= {p for p, _ in damaged}
-        whole = read_trip_files(spark, [p for p in paths if p not in rejected], source_names=keys)
-        rejects = rejects + whole.rejects
-        _write_landed(whole, job, processed_dir, reports_dir)
-    rows = [(keys[p], reason) for p, reason in rejects]
-    spark.createDataFrame(rows, "object_key string, reason string").write.mode("overwrite").parquet(rejects_path)
-    return len(rows)
+    landed = read_trip_files(spark, paths, source_names=keys, landed_file="landed_file")
+    reasons = {keys[p]: reason for p, reason in landed.rejects}
+    rows: dict[str, int] = {}
+    if landed.trips is not None:
+        with stored(landed.trips, "landed") as trips:
+            rows = dict(trips.groupBy("landed_file").count().collect())
+            damaged = damaged_files(spark, rows, {p: k for p, k in keys.items() if k not in reasons})
+            reasons |= dict.fromkeys(damaged, "unreadable: damaged data")
+            rows = {key: n for key, n in rows.items() if key not in reasons}
+            if rows:
+                whole = F.col("landed_file").isin(*rows)
+                _write_landed(trips.where(whole), landed.failures.where(whole), job, processed_dir, reports_dir)
+    rejected = spark.createDataFrame(list(reasons.items()), "object_key string, reason string")
+    rejected.write.mode("overwrite").parquet(rejects_path)
+    if log_path:
+        log = [(key, rows.get(key, 0), reasons.get(key)) for key in keys.values()]
+        spark.createDataFrame(log, FILE_LOG).write.mode("overwrite").parquet(log_path)
+    return len(reasons)
 
 
 def _write_landed(
-    landed: LandedFiles, job: Callable[[DataFrame], DataFrame], processed_dir: str, reports_dir: str | None
+    trips: DataFrame, failures: DataFrame, job: Callable[[DataFrame], DataFrame], processed_dir: str, reports_dir: str | None
 ) -> None:
-    if landed.trips is None:
-        return
-    sinks.replace_partitions(job(landed.trips), processed_dir, "source_file")
+    trips = trips.drop("landed_file")
+    sinks.replace_partitions(job(trips), processed_dir, "source_file")
     if reports_dir:
-        report = quality.file_quality_report(landed.trips)
-        sinks.replace_partitions(report, f"{reports_dir}/quality", "source_file")
-        failed = landed.failures.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("failed"))
+        sinks.replace_partitions(quality.file_quality_report(trips), f"{reports_dir}/quality", "source_file")
+        failed = failures.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("failed"))
         sinks.replace_partitions(failed, f"{reports_dir}/conversion", "source_file")
 
 
+def lay_out_by_file(trips: DataFrame, landed_dir: str) -> DataFrame:
+    """Trips written with a folder for each landed file, so that a run reads only its own files."""
+    sinks.replace_partitions(trips, landed_dir, "source_file")
+    return sinks.read_partitioned(trips.sparkSession, landed_dir, trips.schema)
+
+
+def run_on_files(
+    trips: DataFrame,
+    keys: DataFrame,
+    processed_dir: str,
+    job: Callable[[DataFrame], DataFrame] = enrich.enrich_hourly,
+    files_per_run: int = FILES_PER_RUN,
+    rejects_dir: str | None = None,
+) -> None:
+    """Run a job on the trips of chosen landed files, some files at a time.
+
+    ``keys`` has one column, the files' keys; order and repeats don't matter.
+    ``trips`` should be laid out by file (:func:`lay_out_by_file`): a run then
+    opens no other folders.  A file's rows in ``processed_dir`` are
+    replaced.  Keys without trips are written to ``rejects_dir`` with the reason.
+    """
+    spark = trips.sparkSession
+    names = keys.toDF("key").where("key is not null").distinct().orderBy("key").toLocalIterator()
+    run = 0
+    while chosen := [r["key"] for r in islice(names, files_per_run)]:
+        some = trips.where(F.col("source_file").isin(chosen))
+        found = {r[0] for r in some.select("source_file").distinct().collect()}
+        if found:
+            sinks.replace_partitions(job(some), processed_dir, "source_file")
+        if rejects_dir:
+            missing = [(key, "no trip rows" if key.endswith(".parquet") else "not a trip file") for key in chosen if key not in found]
+            spark.createDataFrame(missing, "object_key string, reason string").write.mode("overwrite").parquet(f"{rejects_dir}/run={run}")
+        run += 1
+
+
 def arrival_manifest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_manifest(read_arrival_notices(spark, data_dir))
 
@@ -234,3 +280,49 @@ def processed_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor revenue and distance recovered by SQL from the published table."""
     name = publish_hourly(spark, data_dir)
     return spark.sql(PROCESSED_VENDOR_TOTALS_SQL, args={"table": name})
+
+
+def enrich_hourly_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly job run once for the files of each month, as a backfill does, and the run of every row.
+
+    Files that name no month form a run of their own.
+    """
+    root = scratch_dir(spark, "hourly-batches")
+    trips = lay_out_by_file(load_trip_tables(spark, data_dir), f"{root}/landed")
+    files = trips.select("source_file", file_month(F.col("source_file")).alias("batch")).distinct()
+    for (batch,) in files.select("batch").distinct().collect():
+        run_on_files(trips, files.where(F.col("batch").eqNullSafe(F.lit(batch))).select("source_file"), f"{root}/processed")
+    schema = enrich.enrich_hourly(trips.limit(0)).schema
+    return sinks.read_partitioned(spark, f"{root}/processed", schema).withColumn("batch", file_month(F.col("source_file")))
+
+
+def publish_clean(trips: DataFrame, zones: DataFrame, dest: str, table: str) -> None:
+    """Publish valid trips once each as ``table``, with pickup date, duration, fare rate and zone names.
+
+    Under ``dest``, ``trips`` holds the table's files by pickup_date,
+    ``quarantine`` the invalid rows with their reasons, and ``balance`` for each landed
+    file the rows read, quarantined, removed as repeats and published.  A trip
+    that several files repeat counts as published for the first by name.
+    """
+    spark = trips.sparkSession
+    checked = quality.with_validation(trips, zones)
+    checked.where("not is_valid").drop("is_valid").write.mode("overwrite").parquet(f"{dest}/quarantine")
+    clean = quality.dedupe_trips(checked.where("is_valid").select(*TRIP_COLUMN_NAMES))
+    clean = with_fare_per_minute(with_duration_seconds(with_pickup_date(clean))).drop("ride_duration_minutes")
+    sinks.overwrite_by_date(with_zone_names(clean, zones, fields=["Borough", "Zone"]), f"{dest}/trips")
+    sinks.register_table(spark, table, f"{dest}/trips")
+
+    per_file = lambda df, name: df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+    read = checked.groupBy("source_file").agg(F.count(F.lit(1)).alias("read"), F.count_if("is_valid").alias("valid"))
+    balance = read.join(per_file(spark.read.parquet(f"{dest}/quarantine"), "quarantined"), "source_file", "left")
+    balance = balance.join(per_file(spark.table(table), "published"), "source_file", "left").fillna(0)
+    balance = balance.withColumn("repeats", F.col("valid") - F.col("published"))
+    balance.select("source_file", "read", "quarantined", "repeats", "published").write.mode("overwrite").parquet(f"{dest}/balance")
+
+
+def publish_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that analysts query: valid trips of all landed files, once each."""
+    name = f"clean_trips_{uuid.uuid4().hex[:12]}"
+    publish_clean(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir), scratch_dir(spark, "clean-trips"), name)
+    added = ["pickup_date", "ride_duration_seconds", "fare_per_minute", "PU_Borough", "PU_Zone", "DO_Borough", "DO_Zone"]
+    return spark.table(name).select(*TRIP_COLUMN_NAMES, *added)

@@ -9,8 +9,10 @@ is shared storage as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +33,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/cabflow/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def stored(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written to the shared checkpoint folder and read back; its folder goes with the block."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -10,6 +10,7 @@ instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ class LandedFiles(NamedTuple):
 
 
 def read_trip_files(
-    spark: SparkSession, paths: Iterable[str], source_names: dict[str, str] | None = None
+    spark: SparkSession, paths: Iterable[str], source_names: dict[str, str] | None = None, landed_file: str | None = None
 ) -> LandedFiles:
     """Read landed trip files whose layouts may differ.
 
@@ -88,62 +89,58 @@ def read_trip_files(
     Returns the trips (None when nothing was readable), ``(path, reason)``
     for files that could not be read, and the raw values of drifting columns
     that failed conversion (``source_file, column_name, raw_value``).
+
+    ``landed_file`` names a further column of trips and failures, the key of
+    the file that a row was read from.  Damaged data behind a whole footer then ends its
+    file early instead of failing the scan; :func:`damaged_files` finds such files.
     """
-    groups: dict[str, list[str]] = {}
+    reader = spark.read.option("ignoreCorruptFiles", landed_file is not None)
+    names = source_names or {}
+    groups: dict[str, list[tuple[str, DataFrame]]] = {}
     rejects: list[tuple[str, str]] = []
     for path in paths:
         try:
+            # The footer must be read even where damaged data may be skipped.
             schema = spark.read.parquet(path).schema
         except Exception as exc:  # unreadable or not Parquet: report, go on
             rejects.append((path, f"unreadable: {type(exc).__name__}"))
             continue
-        names = {f.name.lower() for f in schema.fields}
-        if not {"vendorid", "tpep_pickup_datetime"} <= names:
+        found = {f.name.lower() for f in schema.fields}
+        if not {"vendorid", "tpep_pickup_datetime"} <= found:
             rejects.append((path, "not a trip file"))
             continue
-        missing = [c for c in REQUIRED_COLUMNS if c.lower() not in names]
+        missing = [c for c in REQUIRED_COLUMNS if c.lower() not in found]
         if missing:
             rejects.append((path, f"missing column: {', '.join(missing)}"))
             continue
-        groups.setdefault(schema.simpleString(), []).append(path)
+        groups.setdefault(schema.simpleString(), []).append((path, reader.schema(schema).parquet(path)))
     frames = []
     failures = []
-    names = source_names or {}
-    for group_paths in groups.values():
-        raw = spark.read.parquet(*group_paths)
-        if "source_file" not in {f.name.lower() for f in raw.schema.fields}:
-            # Files of one layout that carry no key column: each is read with
-            # its key as a literal (a micro-batch holds a bounded number).
-            parts = [
-                spark.read.parquet(p).withColumn("source_file", F.lit(names.get(p, p)))
-                for p in group_paths
-            ]
-            raw = parts[0]
-            for part in parts[1:]:
-                raw = raw.unionByName(part)
-        frames.append(canonical_trips(raw))
-        failures.append(conversion_failures(raw))
+    for files in groups.values():
+        keyed = "source_file" in {c.lower() for c in files[0][1].columns}
+        if keyed and not landed_file:
+            files = [("", spark.read.parquet(*[path for path, _ in files]))]
+        for path, raw in files:
+            # Otherwise each file is read with its key as a literal (a micro-batch holds a bounded number).
+            key = F.lit(names.get(path, path))
+            raw = raw if keyed else raw.withColumn("source_file", key)
+            both = canonical_trips(raw), conversion_failures(raw)
+            trips, failed = (df.withColumn(landed_file, key) if landed_file else df for df in both)
+            frames.append(trips)
+            failures.append(failed)
     if not frames:
         return LandedFiles(None, rejects, None)
-    out, failed = frames[0], failures[0]
-    for f, g in zip(frames[1:], failures[1:]):
-        out, failed = out.unionByName(f), failed.unionByName(g)
-    return LandedFiles(out, rejects, failed)
+    return LandedFiles(reduce(DataFrame.unionByName, frames), rejects, reduce(DataFrame.unionByName, failures))
 
 
-def damaged_files(spark: SparkSession, paths: Iterable[str]) -> list[tuple[str, str]]:
-    """Those of ``paths`` whose data can't be read to the end, with the reason.
+def damaged_files(spark: SparkSession, rows: dict[str, int], paths: dict[str, str]) -> list[str]:
+    """Keys of files of which fewer rows were read than their footers count.
 
-    A footer may be whole while the data before it is not, so every file is read
-    in full.  This is for finding the culprit after a load has failed.
+    ``rows`` has the rows read by key and ``paths`` the keys of all files by path.
     """
-    damaged = []
-    for path in paths:
-        try:
-            spark.read.parquet(path).write.format("noop").mode("overwrite").save()
-        except Exception as exc:
-            damaged.append((path, f"unreadable: {type(exc).__name__}"))
-    return damaged
+    counts = [spark.read.parquet(path).select(F.lit(key).alias("key")) for path, key in paths.items()]
+    footers = reduce(DataFrame.union, counts).groupBy("key").count().collect() if counts else []
+    return [r["key"] for r in footers if rows.get(r["key"], 0) < r["count"]]
 
 
 def conversion_failures(raw: DataFrame) -> DataFrame:

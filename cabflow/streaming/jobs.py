@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from cabflow.operators.arrivals import INGEST_PREFIX, notice_records
 from cabflow.operators.attach import sized_for_join
+from cabflow.operators.features import with_pickup_date
 from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS, TRIP_SCHEMA
-from cabflow.session import scratch_dir
+from cabflow.session import scratch_dir, stored
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.streaming.sinks import (
     batch_dir,
@@ -97,27 +98,34 @@ def dedupe_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
     Copies of a trip differ only in ``source_file``.  Each micro-batch keeps
     the earliest copy by ``_stream_order`` and drops the trips that earlier
     batches wrote, also before a restart, so the output folder never holds a
-    trip twice.
+    trip twice.  Copies share their pickup date, and the output is laid out by it, so a
+    batch only reads what was written for its own dates.
     """
     spark = trips.sparkSession
     trip_hash = F.xxhash64(*TRIP_IDENTITY_COLUMNS).alias("_trip")
+    written = T.StructType([*TRIP_SCHEMA.fields, T.StructField("pickup_date", T.DateType())])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy(*TRIP_IDENTITY_COLUMNS).agg(F.min_by("source_file", "_stream_order").alias("source_file"))
-        new = first.select("*", trip_hash).alias("new")
-        try:
-            old = read_changelog(spark, dest, TRIP_SCHEMA).where(F.col("batch") != batch_id).select("*", trip_hash).alias("old")
-            same = F.col("new._trip") == F.col("old._trip")
-            for c in TRIP_IDENTITY_COLUMNS:
-                same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-            new = new.join(old, same, "left_anti")
-        except Exception as exc:  # no trip written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        new.select(*TRIP_COLUMN_NAMES).write.mode("overwrite").parquet(batch_dir(dest, batch_id))
+        with stored(with_pickup_date(first), "stream-batch") as first:
+            dates = [r[0] for r in first.select("pickup_date").distinct().collect()]
+            new = first.select("*", trip_hash).alias("new")
+            try:
+                old = read_changelog(spark, dest, written).where(F.col("batch") != batch_id)
+                known = F.col("pickup_date").isin([d for d in dates if d])
+                old = old.where(known | F.col("pickup_date").isNull() if None in dates else known).select("*", trip_hash).alias("old")
+                same = F.col("new._trip") == F.col("old._trip")
+                for c in TRIP_IDENTITY_COLUMNS:
+                    same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+                new = new.join(old, same, "left_anti")
+            except Exception as exc:  # no trip written yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+            new = new.select(*TRIP_COLUMN_NAMES, "pickup_date").hint("rebalance", "pickup_date")
+            new.write.mode("overwrite").partitionBy("pickup_date").parquet(batch_dir(dest, batch_id))
 
     run_until_caught_up(trips, checkpoint, emit, output_mode="append")
-    return read_changelog(spark, dest, TRIP_SCHEMA).select(*TRIP_COLUMN_NAMES)
+    return read_changelog(spark, dest, written).select(*TRIP_COLUMN_NAMES)
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
