@@ -196,9 +196,10 @@ def repeated_runs(documents: DataFrame, width: int = WIDTH, group: int = GROUP)
     different stretches are split.
     """
     stretches = staged(_all_stretches(documents, width), "word-stretches")
-    common = stretches.groupBy("core").count().where("count > 1").select("core")
+    # Written first, so that the join can split a prefix that a large part of the corpus shares.
+    common = staged(stretches.groupBy("core").count().where("count > 1").select("core"), "word-common")
     hits = staged(stretches.join(common, "core"), "word-hits")
-    discard(stretches)
+    discard(stretches, common)
     one = F.min(F.struct("row", "start", "starts")).alias("one")
     kinds = staged(hits.groupBy("core", "whole").agg(F.count("*").alias("n"), one), "word-kinds")
     groups = staged(kinds.groupBy("core").agg(F.count("*").alias("kinds")), "word-prefixes")
