@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.staging import staged
+from cabflow.llm.staging import discard, staged
 
 
 def _state(links: DataFrame) -> tuple[int, int]:
@@ -34,7 +34,9 @@ def connected(links: DataFrame) -> DataFrame:
         hung = staged(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "hung")
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
         below = hung.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-        links = staged(below.union(lowest).distinct(), "links")
+        linked = staged(below.union(lowest).distinct(), "links")
+        discard(links, least, hung)
+        links = linked
         after = _state(links)
         if after == before:
             break

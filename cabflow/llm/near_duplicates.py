@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected
-from cabflow.llm.staging import staged
+from cabflow.llm.staging import discard, staged
 from cabflow.llm.words import Texts, hashes, mixed, ranges, texts
 
 BANDS, BAND_REGISTERS = 40, 6
@@ -254,7 +254,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     component = nodes.join(groups, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component_id"))
     component = staged(component, "components")
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
+    discard(nodes, shared, likely, sets, first, placed)
     found = sketches.where(~alone).drop("registers", "parity").join(component, ["low", "high"]).select("doc_id", "n_shingles", "component_id")
-    return found.union(sketches.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    found = staged(found.union(sketches.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))), "near-groups")
+    discard(sketches, component)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

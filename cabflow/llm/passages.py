@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.merging import front_code, front_decode, merge
-from cabflow.llm.staging import schema_with, staged, with_columns
+from cabflow.llm.staging import discard, schema_with, staged, unused, with_columns
 from cabflow.llm.words import Texts, hashes, ranges, texts
 
 WIDTH = 400
@@ -33,7 +34,9 @@ SPREAD, GRAM = 0.64, 16
 #: Starts of a cell.
 CELL = 16
 #: Suffixes of a sorted run and, about, of a range that one task merges.
-RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 15, 1 << 17
+RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 14, 1 << 16
+#: Bytes that stand for a word where passages are counted in words.
+CODE = 6
 #: Stretches looked at to cut the suffixes into ranges.
 SPLIT_SAMPLE = 4000
 STRETCH = "row long, start int, starts int, back int, core long, whole long"
@@ -84,7 +87,7 @@ def _all_stretches(documents: DataFrame, width: int) -> DataFrame:
                 columns = [rows[some.first + doc], *(x.astype(np.int32) for x in places), core, whole]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "start", "starts", "back", "core", "whole"])
 
-    return documents.select(_row().alias("row"), "text").mapInArrow(cut, STRETCH)
+    return documents.mapInArrow(cut, STRETCH)
 
 
 def _all_cells(stretches: DataFrame, width: int) -> DataFrame:
@@ -114,15 +117,16 @@ def _all_cells(stretches: DataFrame, width: int) -> DataFrame:
     return stretches.select("row", "start", "starts", "back", "text").mapInArrow(cut, STRETCH)
 
 
-def _settled(stretches: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """Stretches that are repeated as a whole, and one of each kind of those that hashes can't settle."""
+def _settled(stretches: DataFrame, label: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Stretches that are repeated as a whole, one of each kind of those that hashes can't settle, and the tables that hold them."""
     stretches = staged(stretches, label)
     alive = stretches.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").drop("n")
     hits = staged(stretches.join(alive, "core"), f"{label}-hits")
+    discard(stretches)
     place = ("row", "start", "starts", "back")
     kinds = staged(hits.where("mixed").groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")), f"{label}-kinds")
     again = hits.where("mixed").join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
-    return hits.where("not mixed").select(*place).union(again.select(*place)), kinds.select("one.*")
+    return hits.where("not mixed").select(*place).union(again.select(*place)), kinds.select("one.*"), [hits, kinds]
 
 
 def _span(width: int, first: Column, starts: Column | int = 1) -> list[Column]:
@@ -171,11 +175,11 @@ def _merged(runs: DataFrame, ranges_: int, width: int) -> DataFrame:
     """Suffixes of the runs that have an equal neighbour once a range is merged."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple]] = {}
-        for batch in batches:
-            for part, shared, rests, *owners in zip(*(batch.column(c) for c in ("part", "shared", "rests", "rows", "firsts")), strict=True):
-                parts.setdefault(part.as_py(), []).append((np.frombuffer(shared.as_py(), np.uint16), rests.as_py(), *(np.asarray(o.values) for o in owners)))
-        for some in parts.values():
+        columns = ("part", "shared", "rests", "rows", "firsts")
+        runs = (run for batch in batches for run in zip(*(batch.column(c) for c in columns), strict=True))
+        # A task's ranges follow one another, and only the runs of one are held at a time.
+        for _, part in groupby(runs, lambda run: run[0].as_py()):
+            some = [(np.frombuffer(s.as_py(), np.uint16), rests.as_py(), *(np.array(o.values) for o in owners)) for _, s, rests, *owners in part]
             places, last, again = [-1] * len(some), None, []
             for known, run, _ in merge([front_decode(shared, rests, width) for shared, rests, *_ in some]):
                 places[run] += 1
@@ -187,20 +191,21 @@ def _merged(runs: DataFrame, ranges_: int, width: int) -> DataFrame:
                 [pa.array([some[r][2][i] for r, i in again], pa.int64()), pa.array([some[r][3][i] for r, i in again], pa.int32())], ["row", "first"]
             )
 
-    return runs.where("part is not null").repartition(ranges_, "part").mapInArrow(join, "row long, first int")
+    return runs.where("part is not null").repartition(ranges_, "part").sortWithinPartitions("part").mapInArrow(join, "row long, first int")
 
 
 def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Bytes of ``documents`` (doc_id, text) covered by a string of ``width`` bytes that also starts elsewhere: row, from, to.
+    """Bytes of ``documents`` (row, text) covered by a string of ``width`` bytes that also starts elsewhere.
 
-    ``row`` is the hash of doc_id and text; spans may overlap and repeat.
+    One row for each document with such bytes: row and its ``spans``, sorted by ``from`` and
+    ``to``, which may overlap.
     """
-    whole, rest = _settled(_all_stretches(documents, width), "stretches")
+    whole, rest, tables = _settled(_all_stretches(documents, width), "stretches")
     cut = lambda text, first: F.substring(text, first + 1, F.col("starts") + width - 1).alias("text")
     place = ("row", "start", "starts", "back")
-    text = documents.select(_row().alias("row"), F.col("text").cast("binary").alias("text"))
+    text = documents.select("row", F.col("text").cast("binary").alias("text"))
     rest = staged(text.join(rest, "row").select(*place, cut(F.col("text"), F.col("start"))).dropDuplicates(["row", "start"]), "rest")
-    cells, borders = _settled(_all_cells(rest, width), "cells")
+    cells, borders, more = _settled(_all_cells(rest, width), "cells")
     spans = whole.union(cells).select("row", *_span(width, F.col("start"), F.col("starts")))
     within = (F.col("start") >= F.col("from")) & (F.col("start") < F.col("from") + F.col("all"))
     open_ = staged(
@@ -210,49 +215,44 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         .select("row", "start", cut(F.col("text"), F.col("start") - F.col("from"))),
         "open",
     )
+    tables += [*more, rest, open_]
     suffixes = open_.agg(F.sum(F.length("text") - width + 1)).first()[0] or 0
-    if not suffixes:
-        return spans
-    parts = 1 + suffixes // RANGE_SUFFIXES
-    sample = open_.select("text").orderBy(F.xxhash64("row", "start")).limit(SPLIT_SAMPLE).collect()
-    sample = sorted(bytes(r["text"])[(i := n * 97 % (len(r["text"]) - width + 1)) : i + width] for n, r in enumerate(sample))
-    splits = [sample[len(sample) * i // parts] for i in range(1, parts)]
-    runs = staged(_sorted_runs(open_, splits, width), "runs")
-    again = runs.where("part is null").select(F.explode(F.arrays_zip("rows", "firsts")).alias("x")).select("x.rows", "x.firsts")
-    return spans.union(again.union(_merged(runs, parts, width)).toDF("row", "first").select("row", *_span(width, F.col("first"))))
+    if suffixes:
+        parts = 1 + suffixes // RANGE_SUFFIXES
+        sample = open_.select("text").orderBy(F.xxhash64("row", "start")).limit(SPLIT_SAMPLE).collect()
+        sample = sorted(bytes(r["text"])[(i := n * 97 % (len(r["text"]) - width + 1)) : i + width] for n, r in enumerate(sample))
+        splits = [sample[len(sample) * i // parts] for i in range(1, parts)]
+        runs = staged(_sorted_runs(open_, splits, width), "runs")
+        tables.append(runs)
+        again = runs.where("part is null").select(F.explode(F.arrays_zip("rows", "firsts")).alias("x")).select("x.rows", "x.firsts")
+        spans = spans.union(again.union(_merged(runs, parts, width)).toDF("row", "first").select("row", *_span(width, F.col("first"))))
+    found = staged(spans.distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("spans")), "spans")
+    discard(*tables)
+    return found
+
+
+def _coded(documents: DataFrame) -> DataFrame:
+    """Texts (row, text) with a code of ``CODE`` bytes for each word; only a code's first byte is 64 or more."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in texts(batch.column("text")):
+                begins, ends, before = some.words()
+                ids = hashes(some.sums(), begins, ends)
+                codes = (ids[:, None] >> np.arange(0, 6 * CODE, 6, dtype=np.uint64) & np.uint64(63)).astype(np.uint8)
+                codes[:, 0] += 64
+                buffers = [None, pa.py_buffer(before.astype(np.int64) * CODE), pa.py_buffer(codes.tobytes())]
+                column = pa.Array.from_buffers(pa.large_string(), len(some), buffers).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(some.first, len(some)), column], ["row", "text"])
 
+    return documents.mapInArrow(code, "row long, text string")
 
-def _repeated_words(documents: DataFrame, spans: DataFrame, words: int) -> DataFrame:
-    """Runs of ``words`` whole words within ``spans`` (row, spans) that occur more than once: row, from, to."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.asarray(batch.column("row"))
-            for some in texts(batch.column("text")):
-                starts, ends, before = some.words()
-                found = batch.column("spans").slice(some.first, len(some))
-                shift = np.repeat(some.offsets[:-1], np.asarray(found.value_lengths()))
-                change = np.zeros(len(some.data) + 1, np.int64)
-                np.add.at(change, np.asarray(found.flatten().field(0)) + shift, 1)
-                np.add.at(change, np.asarray(found.flatten().field(1)) + shift, -1)
-                gaps = np.cumsum(np.cumsum(change) == 0)
-                text = np.repeat(np.arange(len(some)), np.diff(before))
-                first = np.arange(max(0, len(starts) - words + 1))
-                last = first + words - 1
-                # No byte of the run, its first included, lies outside the spans.
-                first = first[(text[first] == text[last]) & (gaps[ends[last] - 1] == np.concatenate([[0], gaps])[starts[first]])]
-                text, start, end = text[first], starts[first], ends[first + words - 1]
-                places = [(x - some.offsets[text]).astype(np.int32) for x in (start, end)]
-                columns = [rows[some.first + text], *places, hashes(some.sums(), start, end).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "from", "to", "run"])
-
-    both = documents.select(_row().alias("row"), "text").join(spans, "row")
-    found = staged(both.mapInArrow(runs, "row long, from int, to int, run long"), "word-runs")
-    return found.join(found.groupBy("run").count().where("count > 1").select("run"), "run").select("row", "from", "to")
-
-
-def _by_row(spans: DataFrame, label: str) -> DataFrame:
-    return staged(spans.distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("spans")), label)
+def _word_places(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes from the first to the last whole word of spans over a text's codes."""
+    begins, ends, _ = Texts(0, data, np.array([0, len(data)])).words()
+    first, last = -(-first // CODE), last // CODE
+    return begins[first], ends[last - 1]
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WIDTH, words: int | None = None) -> DataFrame:
@@ -266,18 +266,17 @@ def remove_repeated_passages(documents: DataFrame, width: int = WIDTH, words: in
     ``remaining``, the other bytes.  Passages may repeat within a document,
     may overlap and never cross documents; what is repeated is judged on the
     texts as given.  Null and empty texts have nothing to cut and an empty
-    remainder.
+    remainder, and an empty table gives none.
     """
     documents = documents.drop("removed", "remaining")
-    # Words have a byte each and one between them at least, so a repeated run of words lies within repeated strings of that width.
-    spans = _by_row(repeated_spans(documents.select("doc_id", "text"), 2 * words - 1 if words else width), "spans")
-    if words:
-        spans = _by_row(_repeated_words(documents, spans, words), "word-spans")
+    columns, row, found = documents.columns, unused(documents, "row"), unused(documents, "spans")
+    rows = documents.select(_row().alias("row"), "text")
+    spans = repeated_spans(_coded(rows), words * CODE) if words else repeated_spans(rows, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, remaining = [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column(found), strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 keep = np.zeros(0, np.int64)
                 if spans.is_valid:
@@ -285,6 +284,8 @@ def remove_repeated_passages(documents: DataFrame, width: int = WIDTH, words: in
                     last = np.maximum.accumulate(last)
                     new = np.concatenate([[True], first[1:] > last[:-1]])
                     first, last = first[new], last[np.append(np.flatnonzero(new)[1:] - 1, len(last) - 1)]
+                    if words:
+                        first, last = _word_places(data, first, last)
                     edges = np.concatenate([[0], last]), np.concatenate([first, [len(data)]])
                     keep = ranges(edges[0], edges[1] - edges[0])
                     removed.append([{"from": a, "to": b} for a, b in zip(first.tolist(), last.tolist(), strict=True)])
@@ -294,8 +295,8 @@ def remove_repeated_passages(documents: DataFrame, width: int = WIDTH, words: in
                     remaining.append(data.tobytes())
             kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
             yield with_columns(
-                batch.select([c for c in batch.schema.names if c != "spans"]), removed=pa.array(removed, kind), remaining=pa.array(remaining, pa.binary())
+                batch.select(columns), removed=pa.array(removed, kind), remaining=pa.array(remaining, pa.binary())
             )
 
-    joined = documents.withColumn("_row", _row()).join(spans.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
+    joined = documents.withColumn(row, _row()).join(spans.toDF(row, found), row, "left").select(*columns, found)
     return joined.mapInArrow(cut, schema_with(documents, removed="array<struct<from: int, to: int>>", remaining="binary"))
