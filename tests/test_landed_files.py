@@ -35,7 +35,8 @@ def by_file(spark, odd_dir, scratch):
     return plans.lay_out_by_file(load_trip_tables(spark, odd_dir), f"{scratch}/landed")
 
 
-def test_a_run_reads_only_its_own_files(by_file):
+def test_a_run_reads_only_its_own_files(spark, by_file):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     keys = [r[0] for r in by_file.select("source_file").distinct().orderBy("source_file").collect()]
     run = by_file.where(F.col("source_file").isin(keys[:2]))
     plan = enrich_hourly(run)._jdf.queryExecution().executedPlan().toString()
