@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected
-from cabflow.llm.staging import schema_with, staged, with_columns
+from cabflow.llm.staging import discard, schema_with, staged, with_columns
 
-SHARD_ROWS = 4096
+#: Most vectors of a shard; a label is dealt to as few shards as this allows, since each is looked up in all of them.
+SHARD_ROWS = 1 << 14
 LINKS, NEAR = 16, 48
 LEVEL_SHARE = 16
 FIRST_BEAM, AUDITED, WANTED_RECALL = 16, 128, 0.99
-QUERIES_AT_ONCE = 1024
+MOST_TASKS = 10_000
+QUERIES_AT_ONCE = 512
 
 
 def _nearest(rows: np.ndarray, n: int) -> np.ndarray:
@@ -119,15 +121,18 @@ class Graph:
         return found, near
 
     def recall(self, queries: np.ndarray, beam: int, least: float) -> float:
-        """Share of the nearest row, and of those with a cosine of ``least``, that the beam finds for some queries."""
+        """Share of the nearest row, and of those with a cosine of ``least``, that some queries find.
+
+        A query whose beam holds nothing but such rows counts as finding all, since a scan answers it.
+        """
         near = queries @ self.rows.T
         wanted = near >= np.minimum(near.max(axis=1), least)[:, None]
-        found, _ = self.search(queries, beam)
+        found, close = self.search(queries, beam)
         hit = np.zeros(near.shape, bool)
         row, place = np.nonzero(found >= 0)
         hit[row, found[row, place]] = True
-        enough = np.minimum(wanted.sum(axis=1), beam)  # a full beam is widened or replaced by a scan later
-        return float(np.minimum((hit & wanted).sum(axis=1), enough).sum() / max(1, enough.sum()))
+        hit |= (close.min(axis=1) >= least)[:, None]
+        return float((hit & wanted).sum() / max(1, wanted.sum()))
 
 
 def links_between(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +196,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", ve
     component_id (smallest id that can be reached, itself included) and kept
     (id = component_id).  Rows without an id, a label or a vector, zero
     vectors and those with null or non-finite components link with nothing.
-    Equal vectors are one node, so copies cost no comparison.
+    Equal vectors are one node, so copies cost no comparison.  Ids must be
+    unique for counts of links to be right.  An empty table gives none.
     """
     rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _usable(F.col("vector"))
@@ -260,7 +266,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", ve
                     [ids.take(pa.array(some)), pa.array(links[some].astype(np.int64)), ids.take(pa.array(group[some]))], ["id", "links", "near"]
                 )
 
-    links = staged(work.select(*keys, "shard", "other", "ids", "copies", "unit", "links", "ids2", "copies2", "unit2").mapInArrow(look_up, f"id {kind}, links long, near {kind}"), "near")
+    # One lookup is long work on a short row, so each gets a task of its own where there are not too many.
+    tasks = min(MOST_TASKS, max(1, lookups.count()))
+    work = work.select(*keys, "shard", "other", "ids", "copies", "unit", "links", "ids2", "copies2", "unit2").repartition(tasks)
+    links = staged(work.mapInArrow(look_up, f"id {kind}, links long, near {kind}"), "near")
+    discard(graphs)
     groups = connected(links.select(F.col("id").alias("a"), F.col("near").alias("b")))
     placed = (
         nodes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
