@@ -34,7 +34,7 @@ SPREAD, GRAM = 0.64, 16
 #: Starts of a cell.
 CELL = 16
 #: Suffixes of a sorted run and, about, of a range that one task merges.
-RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 14, 1 << 16
+RUN_SUFFIXES, RANGE_SUFFIXES = 1 << 14, 1 << 15
 #: Bytes that stand for a word where passages are counted in words.
 CODE = 6
 #: Stretches looked at to cut the suffixes into ranges.
@@ -191,7 +191,8 @@ def _merged(runs: DataFrame, ranges_: int, width: int) -> DataFrame:
                 [pa.array([some[r][2][i] for r, i in again], pa.int64()), pa.array([some[r][3][i] for r, i in again], pa.int32())], ["row", "first"]
             )
 
-    return runs.where("part is not null").repartition(ranges_, "part").sortWithinPartitions("part").mapInArrow(join, "row long, first int")
+    # More partitions than ranges, so that few tasks get several of them.
+    return runs.where("part is not null").repartition(4 * ranges_, "part").sortWithinPartitions("part").mapInArrow(join, "row long, first int")
 
 
 def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
