@@ -1,28 +1,27 @@
 """Language model scores from a probabilistic suffix tree.
 
 Words are spelt byte by byte with a blank behind each; an end closes the text.
-The tree keeps a context of up to five bytes only if what follows it differs
-enough from what follows the context one byte shorter.  Its next-byte
+The tree keeps a context of up to ``DEPTH`` bytes only if what follows it
+differs enough from what follows the context one byte shorter.  Its next-byte
 distributions are smoothed with those of the shorter context.  A byte is
 scored after the longest kept context that ends before it.
 
 Contexts of up to two bytes fit in memory.  Those above grow with the corpus
-and stay in tables: what ends in the same three bytes is a branch of the tree,
-and each task settles some branches.  The probabilities of frequent grams are
-sent to every task; all others are joined.
+and stay in a table: what ends in the same three bytes is a branch of the
+tree, and tasks settle one branch after another.  The probabilities of
+frequent grams are sent to every task; all others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.staging import schema_with, staged, with_columns
+from cabflow.llm.staging import discard, schema_with, staged, unused, with_columns
 from cabflow.llm.words import LOWER, Texts, hashes, texts
 
 DEPTH = 5
@@ -33,6 +32,8 @@ LEAST_GAIN = 8.0
 SMOOTHING = 3.0
 #: Different grams that a task holds before it adds up equal ones.
 GRAMS_AT_ONCE = 1 << 23
+#: Grams whose branches a task settles together; a larger branch is settled by itself.
+BRANCH_GRAMS = 1 << 20
 #: Grams whose probabilities are sent to every task, at most.
 FREQUENT_GRAMS = 1 << 20
 
@@ -60,7 +61,7 @@ def _spelt(some: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the five before it, as an integer; what lies before an end counts as more ends."""
+    """Each symbol with those before it, as an integer; what lies before an end counts as more ends."""
     out = symbols.astype(np.uint64)
     open_ = np.ones(len(symbols), bool)
     for back in range(1, DEPTH + 1):
@@ -78,32 +79,29 @@ def _added(grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(np.add.reduceat(times, new))], ["gram", "n"])
 
 
-def _counted(documents: DataFrame) -> DataFrame:
-    """How often each gram occurs, by task."""
+def _counted(documents: DataFrame, size: int) -> DataFrame:
+    """How often each gram of ``size`` bytes occurs in texts to learn from (text, learnt), by task; 0 for those of other texts."""
+    mask = np.uint64((1 << 8 * size) - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = [], []
         for batch in batches:
+            learnt = np.asarray(batch.column("learnt"))
             for some in texts(batch.column("text")):
-                keys, times = np.unique(_grams(_spelt(some)[0]), return_counts=True)
-                grams.append(keys)
-                counts.append(times)
+                symbols, starts = _spelt(some)
+                known = np.repeat(learnt[some.first : some.first + len(some)], np.diff(starts))
+                every = _grams(symbols) & mask
+                for part, times in ((every[known], 1), (every[~known], 0)):
+                    keys, n = np.unique(part, return_counts=True)
+                    grams.append(keys)
+                    counts.append(n * times)
                 if sum(map(len, grams)) > GRAMS_AT_ONCE:
                     yield _added(grams, counts)
                     grams, counts = [], []
-        if grams:
+        if sum(map(len, grams)):
             yield _added(grams, counts)
 
-    return documents.select("text").mapInArrow(count, "gram long, n long")
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Log10 probabilities of each byte after short contexts, the row of each two bytes in them, and the counts of all grams."""
-
-    cost: np.ndarray
-    state: np.ndarray
-    grams: DataFrame
+    return documents.select("text", "learnt").mapInArrow(count, "gram long, n long")
 
 
 def _longer(base: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -113,71 +111,97 @@ def _longer(base: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where((counts * np.log(own / base)).sum(axis=1, keepdims=True) >= LEAST_GAIN, own, base)
 
 
-def learn_suffix_tree(documents: DataFrame) -> SuffixTree:
-    """Learn from every whole text of ``documents`` (text); without any, all bytes are equally likely.
+def short_contexts(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The tree down to contexts of two bytes: log10 probabilities of each byte after them, and the row of each two bytes.
 
     Only the counts of three bytes in a row reach the driver, whose number the
-    alphabet limits.
+    alphabet limits.  Without texts, all bytes are equally likely.
     """
-    grams = staged(_counted(documents).groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    threes = grams.groupBy(F.col("gram").bitwiseAND(0xFFFFFF).alias("three")).agg(F.sum("n").alias("n")).toArrow()
-    three, n = (np.asarray(threes[c]).astype(np.int64) for c in ("three", "n"))
+    threes = _counted(documents.select("text", F.lit(True).alias("learnt")), 3).groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    three, n = (np.asarray(threes[c]).astype(np.int64) for c in ("gram", "n"))
     every = np.bincount(three & 0xFF, n, 256) + 1
     one = _longer(np.tile(every / every.sum(), (256, 1)), np.bincount(three & 0xFFFF, n, 1 << 16).reshape(256, 256))
     pairs, pair = np.unique(three >> 8, return_inverse=True)
     two = _longer(one[pairs & 0xFF], np.bincount(pair << 8 | three & 0xFF, n, len(pairs) << 8).reshape(-1, 256))
     state = np.arange(1 << 16) & 0xFF
     state[pairs] = 256 + np.arange(len(pairs))
-    return SuffixTree(np.log10(np.concatenate([one, two])).astype(np.float32), state, grams)
+    return np.log10(np.concatenate([one, two])).astype(np.float32), state
 
 
-def _branch_costs(grams: np.ndarray, n: np.ndarray, cost: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different grams of whole branches, and the log10 probability of each one's last byte after those before it."""
-    shorter, chance = np.zeros(0, np.int64), np.zeros(0)
+def _branch_costs(grams: np.ndarray, n: np.ndarray, cost: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each gram after those before it; the grams are those of whole branches."""
     for depth in range(3, DEPTH + 1):
-        keys, place = np.unique(grams & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+        # Shifts drop the bytes before the context, also where the gram fills the integer.
+        spare = np.uint64(64 - 8 * (depth + 1))
+        keys, place = np.unique(grams.view(np.uint64) << spare >> spare, return_inverse=True)
         if depth == 3:
-            base = 10.0 ** cost[state[keys >> 8 & 0xFFFF], keys & 0xFF].astype(float)
+            base = 10.0 ** cost[state[(keys >> np.uint64(8) & np.uint64(0xFFFF)).astype(int)], (keys & np.uint64(0xFF)).astype(int)].astype(float)
         else:
-            base = chance[np.searchsorted(shorter, keys & (1 << 8 * depth) - 1)]
+            base = chance[np.searchsorted(shorter, keys & np.uint64((1 << 8 * depth) - 1))]
         counts = np.bincount(place, n, len(keys))
-        context = keys >> 8
+        context = keys >> np.uint64(8)
         new = np.concatenate([[True], context[1:] != context[:-1]])
         first, own = np.flatnonzero(new), np.cumsum(new) - 1
         after = (counts + SMOOTHING * base) / (np.add.reduceat(counts, first)[own] + SMOOTHING)
         kept = np.add.reduceat(counts * np.log(after / base), first) >= LEAST_GAIN
         shorter, chance = keys, np.where(kept[own], after, base)
-    return shorter, np.log10(chance)
+    return np.log10(chance[place])
 
 
-def _gram_costs(grams: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Log10 probability of the last byte of each gram (gram, n); all grams of the tree must be among them."""
-    shared = grams.sparkSession.sparkContext.broadcast((tree.cost, tree.state))
+def _gram_costs(documents: DataFrame, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Count of every gram of ``documents`` (text, learnt) and the log10 probability of its last byte.
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = [(np.asarray(b.column("gram")), np.asarray(b.column("n"))) for b in batches if len(b)]
-        if some:
-            keys, costs = _branch_costs(*map(np.concatenate, zip(*some, strict=True)), *shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(costs)], ["gram", "cost"])
+    Grams are shuffled once, by branch, so they are added up and settled in
+    the same task, which holds a few branches at a time.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(short)
 
-    branch = F.shiftrightunsigned("gram", 8).bitwiseAND(0xFFFFFF)
-    return grams.select("gram", "n").repartition(branch).mapInArrow(settle, "gram long, cost double")
+    def settled(waiting: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
+        """All whole branches with their costs, and what has come of the last one."""
+        some = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+        branch = np.asarray(some.column("branch"))
+        whole = int(np.searchsorted(branch, branch[-1]))
+        return some.slice(0, whole), [some.slice(whole)]
 
+    def out(some: pa.RecordBatch) -> pa.RecordBatch:
+        costs = _branch_costs(np.asarray(some.column("gram")), np.asarray(some.column("n")), *shared.value)
+        return pa.RecordBatch.from_arrays([some.column("gram"), some.column("n"), pa.array(costs.astype(np.float32))], ["gram", "n", "cost"])
 
-def _frequent_costs(tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, limit = [], 0, BRANCH_GRAMS
+        for batch in batches:
+            if not len(batch):
+                continue
+            waiting.append(batch)
+            size += len(batch)
+            if size >= limit:
+                whole, waiting = settled(waiting)
+                size = len(waiting[0])
+                limit = max(BRANCH_GRAMS, 2 * size)
+                if len(whole):
+                    yield out(whole)
+        if size:
+            yield out(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
+
+    branch = F.shiftrightunsigned("gram", 8).bitwiseAND(0xFFFFFF).alias("branch")
+    placed = _counted(documents, DEPTH + 1).select(branch, "gram", "n").repartition("branch")
+    return placed.groupBy("branch", "gram").agg(F.sum("n").alias("n")).sortWithinPartitions("branch").mapInArrow(settle, "gram long, n long, cost float")
+
+
+def _frequent_costs(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent grams, sorted, with their costs."""
     size = F.floor(8 * F.log2("n"))
     least, total = None, 0
-    for r in sorted(tree.grams.groupBy(size.alias("size")).count().collect(), reverse=True):
+    for r in sorted(costs.where("n > 0").groupBy(size.alias("size")).count().collect(), reverse=True):
         total += r["count"]
         if total > FREQUENT_GRAMS:
             break
         least = r["size"]
     if least is None:
         return np.zeros(0, np.int64), np.zeros(0)
-    table = _gram_costs(tree.grams, tree).join(tree.grams.where(size >= least).select("gram"), "gram").toArrow()
+    table = costs.where((F.col("n") > 0) & (size >= least)).select("gram", "cost").toArrow()
     order = np.argsort(np.asarray(table["gram"]))
-    return np.asarray(table["gram"])[order], np.asarray(table["cost"])[order]
+    return np.asarray(table["gram"])[order], np.asarray(table["cost"])[order].astype(float)
 
 
 class _Finder:
@@ -203,31 +227,42 @@ class _Finder:
         return at, hit
 
 
-def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Add ``score``, the log10 probability of each whole text (null: empty), its end included; other columns stay."""
-    documents = documents.drop("score").withColumn("_place", F.monotonically_increasing_id())
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(tree))
+def score_texts(documents: DataFrame, learnt: Column) -> DataFrame:
+    """Add ``score``, the log10 probability of each whole text, its end included.
+
+    The tree is learnt from the texts of ``documents`` for which ``learnt``
+    holds; to score others by a given corpus, union the two.  A null text
+    counts as an empty one, and repeated rows count each time.  Other columns
+    stay; a column ``score`` is replaced.  If nothing is learnt, all bytes are
+    equally likely.
+    """
+    place, rare_grams, rest_cost = (unused(documents, n) for n in ("_place", "_grams", "_rest"))
+    texts_ = documents.select("text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    costs = staged(_gram_costs(texts_, short_contexts(texts_.where("learnt"))), "grams")
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(costs))
+    documents = documents.drop("score").withColumn(place, F.monotonically_increasing_id())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, costs = shared.value
-        find, costs = _Finder(keys), np.append(costs, 0.0)
+        keys, known = shared.value
+        find, known = _Finder(keys), np.append(known, 0.0)
         for batch in batches:
             scores, rare, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for some in texts(batch.column("text")):
                 symbols, starts = _spelt(some)
                 grams = _grams(symbols).view(np.int64)
                 at, hit = find(grams)
-                scores.append(np.add.reduceat(np.where(hit, costs[at], 0.0), starts[:-1]))
+                scores.append(np.add.reduceat(np.where(hit, known[at], 0.0), starts[:-1]))
                 rare.append(grams[~hit])
                 sizes.append(np.add.reduceat((~hit).astype(np.int64), starts[:-1]))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(rare)))
-            yield with_columns(batch, score=pa.array(np.concatenate(scores)), _grams=lists)
-
-    scored = staged(documents.mapInArrow(score, schema_with(documents, score="double", _grams="array<long>")), "scored-texts")
-    rare = scored.select("_place", F.explode("_grams").alias("gram"))
-    costs = _gram_costs(tree.grams.union(rare.select("gram", F.lit(0).cast("long")).distinct()), tree)
-    rest = staged(rare.join(costs, "gram").groupBy("_place").agg(F.sum("cost").alias("_rest")), "rare-grams")
-    return scored.join(rest, "_place", "left").withColumn("score", F.col("score") + F.coalesce("_rest", F.lit(0.0))).drop("_place", "_grams", "_rest")
+            yield with_columns(batch, **{"score": pa.array(np.concatenate(scores)), rare_grams: lists})
+
+    scored = staged(documents.mapInArrow(score, schema_with(documents, **{"score": "double", rare_grams: "array<long>"})), "scored-texts")
+    rare = scored.select(F.col(place).alias("place"), F.explode(rare_grams).alias("gram"))
+    rest = staged(rare.join(costs.select("gram", "cost"), "gram").groupBy("place").agg(F.sum("cost").alias(rest_cost)), "rare-grams")
+    discard(costs)
+    whole = scored.join(rest, F.col(place) == F.col("place"), "left").withColumn("score", F.col("score") + F.coalesce(rest_cost, F.lit(0.0)))
+    return whole.select(*documents.drop(place).columns, "score")
 
 
 #: Words whose counts are sent to every task: the most frequent ones.  All others are joined.

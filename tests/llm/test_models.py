@@ -17,7 +17,7 @@ from cabflow.llm.language import identify_language, language_profiles
 from cabflow.llm.mixing import mix_sources, mixed_documents, targets
 from cabflow.llm.pieces import decode_pieces, encode_pieces
 from cabflow.llm.quality import assess_quality, rule_statistics
-from cabflow.llm.suffix_tree import learn_suffix_tree, score_texts, score_words
+from cabflow.llm.suffix_tree import DEPTH, score_texts, score_words, short_contexts
 from cabflow.llm.token_count import count_tokens
 from cabflow.llm.toxicity import learn_grammar, score_toxicity
 from cabflow.llm.vocabulary import MODEL_FILE, read_vocabulary
@@ -73,22 +73,21 @@ def test_word_scores(odd):
 
 def test_suffix_tree_is_a_distribution_and_learns(spark, odd, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
-    tree = learn_suffix_tree(documents.where("doc_id % 5 <> 0"))
-    assert abs((10.0 ** tree.cost.astype(float)).sum(axis=1) - 1).max() < 1e-4
-    nothing = learn_suffix_tree(documents.where("false"))
-    held_out = documents.where("doc_id % 5 = 0")
-    score = lambda model: score_texts(held_out, model).agg(F.sum("score")).first()[0]
-    assert score(tree) > 0.5 * score(nothing)
-    walked = {r.doc_id: r.score for r in score_texts(odd, tree).collect()}
-    assert all(s < 0 for s in walked.values())
+    cost, _ = short_contexts(documents.where("doc_id % 5 <> 0"))
+    assert abs((10.0 ** cost.astype(float)).sum(axis=1) - 1).max() < 1e-4
+    score = lambda learnt: score_texts(documents, F.expr(learnt)).where("doc_id % 5 = 0").agg(F.sum("score")).first()[0]
+    assert score("doc_id % 5 <> 0") > 0.5 * score("false")
+    both = odd.select("doc_id", "text", F.lit(True).alias("odd")).union(documents.withColumn("odd", F.lit(False)))
+    assert all(r.score < 0 for r in score_texts(both, ~F.col("odd")).where("odd").collect())
 
 
 @pytest.mark.parametrize("frequent", [0, 60, 1 << 20])
 def test_suffix_tree_equals_a_plain_one(odd, monkeypatch, frequent):
     monkeypatch.setattr("cabflow.llm.suffix_tree.FREQUENT_GRAMS", frequent)
+    monkeypatch.setattr("cabflow.llm.suffix_tree.BRANCH_GRAMS", max(1, frequent))
     spell = lambda t: b"".join(w.encode().lower().replace(b"\0", b"\1") + b" " for w in WORD.findall(t or "")) + b"\0"
-    places = lambda t: [((bytes(5) + spell(t))[i : i + 5], b) for i, b in enumerate(spell(t))]
-    counts = [Counter((c[5 - d :], b) for i, t in enumerate(TEXTS) if i % 2 == 0 for c, b in places(t) * 2) for d in range(6)]
+    places = lambda t: [((bytes(DEPTH) + spell(t))[i : i + DEPTH], b) for i, b in enumerate(spell(t))]
+    counts = [Counter((c[DEPTH - d :], b) for i, t in enumerate(TEXTS) if i % 2 == 0 for c, b in places(t) * 2) for d in range(DEPTH + 1)]
     after = [{} for _ in counts]
     for level, some in zip(after, counts, strict=True):
         for (context, byte), n in some.items():
@@ -104,13 +103,13 @@ def test_suffix_tree_equals_a_plain_one(odd, monkeypatch, frequent):
         gain = sum(n * math.log(own(b) / chance(context[1:], b)) for b, n in seen.items())
         return own(byte) if gain >= 8 else chance(context[1:], byte)
 
-    for r in score_texts(odd, learn_suffix_tree(odd.where("doc_id % 2 = 0"))).collect():
+    for r in score_texts(odd, F.expr("doc_id % 2 = 0")).collect():
         assert r.score == pytest.approx(sum(math.log10(chance(c, b)) for c, b in places(TEXTS[r.doc_id])), rel=1e-5), r.doc_id
 
 
 def test_suffix_tree_keeps_rare_contexts_in_a_large_corpus(spark):
     documents = spark.createDataFrame([("ab " * 600_000,)] + [("quiz vex",)] * 12, "text string")
-    score = score_texts(documents.where("length(text) < 10"), learn_suffix_tree(documents)).first().score
+    score = score_texts(documents, F.lit(True)).where("length(text) < 10").first().score
     assert score > -15
 
 
