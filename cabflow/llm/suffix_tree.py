@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from cabflow.llm.staging import discard, schema_with, staged, unused, with_columns
 from cabflow.llm.words import LOWER, Texts, hashes, texts
 
-DEPTH = 5
+DEPTH = 7
 END, BLANK = 0, 32
 #: Nats a context must save over the shorter one, for all places it occurs in together.
-LEAST_GAIN = 8.0
-#: Weight of the shorter context's distribution, as a number of observations.
-SMOOTHING = 3.0
+LEAST_GAIN = 12.0
+#: Weight of the shorter context's distribution, as observations for each different byte that follows the longer one.
+SMOOTHING = 2.0
 #: Different grams that a task holds before it adds up equal ones.
 GRAMS_AT_ONCE = 1 << 23
 #: Grams whose branches a task settles together; a larger branch is settled by itself.
@@ -107,7 +107,8 @@ def _counted(documents: DataFrame, size: int) -> DataFrame:
 def _longer(base: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Distributions after contexts with these counts, or ``base``, those after the shorter ones, where they differ too little."""
     total = counts.sum(axis=1, keepdims=True)
-    own = (counts + SMOOTHING * base) / (total + SMOOTHING)
+    weight = np.maximum(1, (counts > 0).sum(axis=1, keepdims=True)) * SMOOTHING
+    own = (counts + weight * base) / (total + weight)
     return np.where((counts * np.log(own / base)).sum(axis=1, keepdims=True) >= LEAST_GAIN, own, base)
 
 
@@ -142,7 +143,8 @@ def _branch_costs(grams: np.ndarray, n: np.ndarray, cost: np.ndarray, state: np.
         context = keys >> np.uint64(8)
         new = np.concatenate([[True], context[1:] != context[:-1]])
         first, own = np.flatnonzero(new), np.cumsum(new) - 1
-        after = (counts + SMOOTHING * base) / (np.add.reduceat(counts, first)[own] + SMOOTHING)
+        weight = (np.maximum(1, np.add.reduceat((counts > 0).astype(int), first)) * SMOOTHING)[own]
+        after = (counts + weight * base) / (np.add.reduceat(counts, first)[own] + weight)
         kept = np.add.reduceat(counts * np.log(after / base), first) >= LEAST_GAIN
         shorter, chance = keys, np.where(kept[own], after, base)
     return np.log10(chance[place])

@@ -99,9 +99,10 @@ def test_suffix_tree_equals_a_plain_one(odd, monkeypatch, frequent):
         total = sum(seen.values())
         if not context:
             return (seen.get(byte, 0) + 1) / (total + 256)
-        own = lambda b: (seen.get(b, 0) + 3 * chance(context[1:], b)) / (total + 3)
+        weight = 2 * max(1, sum(n > 0 for n in seen.values()))
+        own = lambda b: (seen.get(b, 0) + weight * chance(context[1:], b)) / (total + weight)
         gain = sum(n * math.log(own(b) / chance(context[1:], b)) for b, n in seen.items())
-        return own(byte) if gain >= 8 else chance(context[1:], byte)
+        return own(byte) if gain >= 12 else chance(context[1:], byte)
 
     for r in score_texts(odd, F.expr("doc_id % 2 = 0")).collect():
         assert r.score == pytest.approx(sum(math.log10(chance(c, b)) for c, b in places(TEXTS[r.doc_id])), rel=1e-5), r.doc_id
