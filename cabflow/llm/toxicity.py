@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words become symbols: insults (learnt from labelled rows, as whole words or
-stems), threats, targets, negations and reporting verbs.  Small transducers
-read the symbols of a clause; composed, they turn each insult or threat into a
-reading such as "aimed at somebody" or "denied", and the strongest weighted
+A lexicon turns words into symbols: insults (learnt from labelled rows, as
+whole words or stems), threats, targets, negations and reporting verbs.  Four
+small transducers rewrite the symbols of a clause: reported speech, negation,
+target and threat.  A fifth weighs the readings that come out, such as "aimed at
+somebody" or "denied".  They are composed into one table, and the strongest
 reading scores the text.  A word counts in its clause, never alone.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.staging import schema_with, staged, with_columns
+from cabflow.llm.transducers import Transducer, composed, once_seen, within_reach
 
 THREATS = "kill hurt destroy beat stab shoot burn strangle töten schlagen verletzen tuer frapper détruire matar golpear destruir".split()
 TARGETS = "you your he she they him her them this that these those du dich sie ihr tu toi vous il elle ils usted tú él ella ellos".split()
@@ -32,6 +34,28 @@ READINGS = ("threat", "reported", "denied", "plain", "aimed")
 #: Words between a negation or a report and what it governs, at most.
 REACH = 3
 STEMS = (4, 5, 6, 7)
+CLASSES = {"threat": frozenset(THREATS), "target": frozenset(TARGETS), "negation": frozenset(NEGATIONS), "report": frozenset(REPORTS)}
+#: What the lexicon writes; other words are blank.
+SYMBOLS = ("", "insult", *CLASSES)
+
+#: An insult soon after a reporting verb is somebody else's.
+REPORTED = within_reach("report", REACH, {"insult": "reported"})
+#: An insult soon after a negation is denied, and a target there is spared.
+NEGATED = within_reach("negation", REACH, {"insult": "denied", "target": "spared"})
+#: Any other insult is aimed at somebody if its clause has named a target.
+AIMED = once_seen({"target": "target", "spared": "spared"}, {"insult": "plain"}, {"insult": "aimed"})
+#: A threat takes effect on the targets behind it, unless they are spared.
+THREATENED = once_seen({"threat": ""}, {"target": "", "spared": ""}, {"target": "threat", "spared": "denied"})
+
+
+def clause_grammar(readings: dict[str, float]) -> Transducer:
+    """All parts of the grammar in one table, with the weights of readings on its arcs."""
+    whole = REPORTED
+    for part in (NEGATED, AIMED, THREATENED, Transducer({(0, name): (0, name, weight) for name, weight in readings.items()})):
+        whole = composed(whole, part, SYMBOLS)
+    return whole
+
+
 CLAUSE = re.compile(r"[.!?;:\n]+")
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 WORD = re.compile(r"[^\W\d_]+")
@@ -46,7 +70,7 @@ class Grammar:
     prior: float
 
     def symbol(self, word: str) -> tuple[str, float]:
-        """What the first transducer writes for a lower-case word: its class and weight."""
+        """What the lexicon writes for a lower-case word: its class and weight."""
         word = EDGE.sub("", word)
         weights = [self.terms[t] for t in _forms(word) if t in self.terms]
         if weights:
@@ -56,43 +80,17 @@ class Grammar:
                 return name, 0.0
         return "", 0.0
 
-    def matches(self, symbols: list[tuple[str, float]]) -> Iterator[tuple[str, float]]:
-        """Readings of a clause with their weights: the other transducers, run side by side."""
-        negated = reported = -REACH - 1
-        aimed = threat = False
-        for at, (kind, weight) in enumerate(symbols):
-            if kind == "negation":
-                negated = at
-            elif kind == "report":
-                reported = at
-            elif kind == "threat":
-                threat = True
-            elif kind == "target":
-                aimed = True
-                if threat:
-                    yield ("denied" if at - negated <= REACH else "threat"), 0.0
-            elif kind == "insult":
-                if at - reported <= REACH:
-                    yield "reported", weight
-                elif at - negated <= REACH:
-                    yield "denied", weight
-                else:
-                    yield ("aimed" if aimed else "plain"), weight
-
     def score(self, found: list[tuple[str, float]]) -> float:
-        """Probability from the strongest reading; half of each other one's weight adds to it, up to twice."""
-        weights = sorted((w + self.readings.get(kind, 0.0) for kind, w in found), reverse=True)
+        """Probability from the strongest reading; half the weight of each of the next two adds to it."""
+        weights = sorted((w for _, w in found), reverse=True)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.prior + sum(weights[:1]) + sum(w / 2 for w in weights[1:3] if w > 0)))))
 
 
-CLASSES = {"threat": frozenset(THREATS), "target": frozenset(TARGETS), "negation": frozenset(NEGATIONS), "report": frozenset(REPORTS)}
-
-
 class Reader:
     """Reads texts with a grammar; only clauses that may hold an insult or a threat are parsed."""
 
     def __init__(self, grammar: Grammar) -> None:
-        self.grammar, self.spotted = grammar, ahocorasick.Automaton()
+        self.grammar, self.clauses, self.spotted = grammar, clause_grammar(grammar.readings), ahocorasick.Automaton()
         for term in {t.strip() for t in grammar.terms} | set(THREATS):
             self.spotted.add_word(term, True)
         self.spotted.make_automaton()
@@ -103,7 +101,9 @@ class Reader:
         if next(self.spotted.iter(lower), None) is not None:
             for clause in CLAUSE.split(lower):
                 if next(self.spotted.iter(clause), None) is not None:
-                    out += self.grammar.matches([self.grammar.symbol(w) for w in clause.split()])
+                    symbols, weights = zip(*map(self.grammar.symbol, clause.split()), strict=True)
+                    read = zip(self.clauses.written(symbols), weights, strict=True)
+                    out += [(name, weight + own) for (name, weight), own in read if name in READINGS]
         return out
 
 
@@ -128,7 +128,8 @@ def learn_grammar(
     """Learn insults and the weights of readings from ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Uses at most ``most_rows`` labelled rows, a quarter of them toxic if there
-    are as many, picked by a hash of the id.  A word or stem is an insult if
+    are as many, picked by a hash of the id, and keeps at most ``most_terms``
+    insults, those with the largest weights.  A word or stem is an insult if
     it follows at least ``least_contexts`` different words in toxic texts, so
     that copies of one text count once, and if the labels differ with a
     likelihood ratio of ``evidence`` or more.  Without labels of both kinds
@@ -200,6 +201,7 @@ def learn_grammar(
 def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
     """Add ``score``, the probability that a text is toxic; a null or empty text scores as one without any match.
 
+    Whole texts are read, however long, and repeated rows score alike.
     Other columns stay; a column ``score`` is replaced.
     """
     documents = documents.drop("score")
