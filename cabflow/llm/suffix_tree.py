@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.staging import discard, schema_with, staged, unused, with_columns
 from cabflow.llm.words import LOWER, Texts, hashes, texts
 
-DEPTH = 7
+DEPTH = 5
 END, BLANK = 0, 32
 #: Nats a context must save over the shorter one, for all places it occurs in together.
 LEAST_GAIN = 12.0
