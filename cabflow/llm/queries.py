@@ -14,7 +14,7 @@ from cabflow.llm.pieces import decode_pieces, encode_pieces
 from cabflow.llm.quality import assess_quality
 from cabflow.llm.repeated_words import remove_repeated_words
 from cabflow.llm.staging import fold
-from cabflow.llm.suffix_tree import score_texts, score_words
+from cabflow.llm.suffix_tree import score_texts
 from cabflow.llm.token_count import count_tokens
 from cabflow.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from cabflow.llm.vocabulary import read_vocabulary
@@ -82,8 +82,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document by a suffix tree and by single words, learnt outside the held-out seventh."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    learnt = fold(F.col("doc_id"), 7) != 2
-    return score_words(score_texts(documents, learnt), documents.where(learnt)).select(
+    return score_texts(documents, fold(F.col("doc_id"), 7) != 2).select(
         "doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -234,14 +234,16 @@ def score_texts(documents: DataFrame, learnt: Column) -> DataFrame:
 
     The tree is learnt from the texts of ``documents`` for which ``learnt``
     holds; to score others by a given corpus, union the two.  A null text
-    counts as an empty one, and repeated rows count each time.  Other columns
-    stay; a column ``score`` is replaced.  If nothing is learnt, all bytes are
-    equally likely.
+    counts as an empty one, and repeated rows count each time.  If nothing is
+    learnt, all bytes are equally likely.  The columns of :func:`score_words`
+    come along as a base, so that texts are read once and never shuffled.
+    Other columns stay, the text does not; a column ``score`` is replaced.
     """
     place, rare_grams, rest_cost = (unused(documents, n) for n in ("_place", "_grams", "_rest"))
     texts_ = documents.select("text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
     costs = staged(_gram_costs(texts_, short_contexts(texts_.where("learnt"))), "grams")
     shared = documents.sparkSession.sparkContext.broadcast(_frequent_costs(costs))
+    training = documents.where(learnt)
     documents = documents.drop("score").withColumn(place, F.monotonically_increasing_id())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,12 +261,13 @@ def score_texts(documents: DataFrame, learnt: Column) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(rare)))
             yield with_columns(batch, **{"score": pa.array(np.concatenate(scores)), rare_grams: lists})
 
-    scored = staged(documents.mapInArrow(score, schema_with(documents, **{"score": "double", rare_grams: "array<long>"})), "scored-texts")
+    known_part = documents.mapInArrow(score, schema_with(documents, **{"score": "double", rare_grams: "array<long>"}))
+    scored = staged(score_words(known_part, training), "scored-texts")
     rare = scored.select(F.col(place).alias("place"), F.explode(rare_grams).alias("gram"))
     rest = staged(rare.join(costs.select("gram", "cost"), "gram").groupBy("place").agg(F.sum("cost").alias(rest_cost)), "rare-grams")
     discard(costs)
-    whole = scored.join(rest, F.col(place) == F.col("place"), "left").withColumn("score", F.col("score") + F.coalesce(rest_cost, F.lit(0.0)))
-    return whole.select(*documents.drop(place).columns, "score")
+    whole = scored.drop(rare_grams).join(rest.withColumnRenamed("place", place), place, "left")
+    return whole.withColumn("score", F.col("score") + F.coalesce(rest_cost, F.lit(0.0))).drop(place, rest_cost)
 
 
 #: Words whose counts are sent to every task: the most frequent ones.  All others are joined.

@@ -110,7 +110,7 @@ def test_suffix_tree_equals_a_plain_one(odd, monkeypatch, frequent):
 
 def test_suffix_tree_keeps_rare_contexts_in_a_large_corpus(spark):
     documents = spark.createDataFrame([("ab " * 600_000,)] + [("quiz vex",)] * 12, "text string")
-    score = score_texts(documents, F.lit(True)).where("length(text) < 10").first().score
+    score = score_texts(documents, F.lit(True)).where("n_tokens < 10").first().score
     assert score > -15
 
 
