@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import calendar_date, duration_seconds, hour_start, ntz_literal, week_start
+from cabflow.functions.time import calendar_date, duration_seconds, hour_start, month_start, ntz_literal, week_start
 from cabflow.operators.attach import sized_for_join
+from cabflow.operators.rides import distinct_rides
 from cabflow.schema import DROPOFF, PICKUP
 
 def _rows() -> Column:
@@ -159,3 +160,30 @@ def fare_outliers_by_zone(trips: DataFrame, k: float = 5.0) -> DataFrame:
     flagged = trips.join(stats, "PULocationID", "inner")
     flagged = flagged.where(F.abs(F.col("fare_amount") - F.col("zone_median")) > k * F.col("mad"))
     return flagged.select(*trips.columns, "zone_median", "mad")
+
+
+def like_for_like_fares(trips: DataFrame) -> DataFrame:
+    """Each month's fares against those of the month before on the same routes.
+
+    Columns: month, trips, matched_trips (on routes that also have a trip in
+    the month before) and fare_index, 100 times the geometric mean of a matched
+    trip's fare over its route's geometric mean fare of the month before.  A
+    shift towards longer routes doesn't move the index.  Repeated records count
+    once; trips without a positive fare, a zone or a pickup time don't count.
+
+    Trips are grouped once into routes and months; months are compared on that table.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    known = distinct_rides(trips.where((F.col("fare_amount") > 0) & F.col(PICKUP).isNotNull())).dropna(subset=route)
+    monthly = known.groupBy(*route, month_start(F.col(PICKUP)).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(F.ln("fare_amount")).alias("usual")
+    )
+    order = Window.partitionBy(*route).orderBy("month")
+    follows = F.lag("month").over(order) == F.add_months("month", -1)
+    change = monthly.withColumn("change", F.when(follows, F.col("usual") - F.lag("usual").over(order)))
+    matched = F.coalesce(F.sum(F.when(F.col("change").isNotNull(), F.col("trips"))), F.lit(0))
+    return change.groupBy("month").agg(
+        F.sum("trips").alias("trips"),
+        matched.alias("matched_trips"),
+        (100 * F.exp(F.try_divide(F.sum(F.col("change") * F.col("trips")), matched))).alias("fare_index"),
+    )

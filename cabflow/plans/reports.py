@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import reports, rides, series
+from cabflow.operators import anonymity, reports, rides, series
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.sources.trips import load_trip_tables
 
@@ -107,3 +107,11 @@ def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.dashboard_cube(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir))
+
+
+def like_for_like_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.like_for_like_fares(load_trip_tables(spark, data_dir))
+
+
+def anonymous_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anonymity.release_trips(load_trip_tables(spark, data_dir), read_taxi_zones(spark, data_dir)).groups
