@@ -30,8 +30,10 @@ END, BLANK = 0, 32
 LEAST_GAIN = 12.0
 #: Weight of the shorter context's distribution, as observations for each different byte that follows the longer one.
 SMOOTHING = 2.0
-#: Different grams that a task holds before it adds up equal ones.
-GRAMS_AT_ONCE = 1 << 23
+#: Grams that a task holds before it adds up equal ones; it passes them on if more than half of them differ.
+GRAMS_AT_ONCE = 1 << 22
+#: Rows of a batch that a task passes on.
+BATCH_ROWS = 1 << 17
 #: Grams whose branches a task settles together; a larger branch is settled by itself.
 BRANCH_GRAMS = 1 << 20
 #: Grams whose probabilities are sent to every task, at most.
@@ -71,12 +73,19 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
     return out
 
 
-def _added(grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+def _added(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each different gram once, with the sum of its counts."""
     keys, times = np.concatenate(grams), np.concatenate(counts)
     order = np.argsort(keys, kind="stable")
     keys, times = keys[order], times[order]
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(np.add.reduceat(times, new))], ["gram", "n"])
+    return keys[new], np.add.reduceat(times, new)
+
+
+def _batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    for first in range(0, len(whole), BATCH_ROWS):
+        yield whole.slice(first, BATCH_ROWS)
 
 
 def _counted(documents: DataFrame, size: int) -> DataFrame:
@@ -96,10 +105,14 @@ def _counted(documents: DataFrame, size: int) -> DataFrame:
                     grams.append(keys)
                     counts.append(n * times)
                 if sum(map(len, grams)) > GRAMS_AT_ONCE:
-                    yield _added(grams, counts)
-                    grams, counts = [], []
+                    keys, n = _added(grams, counts)
+                    grams, counts = [keys], [n]
+                    if len(keys) > GRAMS_AT_ONCE // 2:
+                        yield from _batches(gram=keys.view(np.int64), n=n)
+                        grams, counts = [], []
         if sum(map(len, grams)):
-            yield _added(grams, counts)
+            keys, n = _added(grams, counts)
+            yield from _batches(gram=keys.view(np.int64), n=n)
 
     return documents.select("text", "learnt").mapInArrow(count, "gram long, n long")
 
@@ -291,14 +304,14 @@ def _word_counts(documents: DataFrame) -> DataFrame:
                 waiting.append(_word_hashes(some)[0])
                 size += len(waiting[-1])
             if size > GRAMS_AT_ONCE:
-                yield out(waiting)
+                yield from out(waiting)
                 waiting, size = [], 0
         waiting.append(np.full(ends, END_WORD, np.int64))
-        yield out(waiting)
+        yield from out(waiting)
 
-    def out(waiting: list[np.ndarray]) -> pa.RecordBatch:
+    def out(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+        return _batches(word=words, n=n)
 
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
