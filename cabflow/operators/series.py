@@ -61,7 +61,8 @@ def zone_hour_series(
     """Dense hourly pickup counts per lookup zone for hours in [start, end], zeros filled.
 
     The hour grid is generated per zone with ``sequence`` (no cross join);
-    counts are aggregated first and joined onto the grid.
+    counts are aggregated first and joined onto the grid.  The range filters the
+    stored pickup time, so files without such trips can be skipped.
     """
     lo = ntz_literal(start)
     hi = ntz_literal(end)
@@ -69,10 +70,9 @@ def zone_hour_series(
         "LocationID", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     counts = (
-        trips.where(F.col("PULocationID").isNotNull() & F.col(PICKUP).isNotNull())
-        .withColumn("hour_start", hour_start(F.col(PICKUP)))
-        .where((F.col("hour_start") >= lo) & (F.col("hour_start") <= hi))
-        .groupBy(F.col("PULocationID").alias("LocationID"), "hour_start")
+        trips.where(F.col("PULocationID").isNotNull())
+        .where((F.col(PICKUP) >= lo) & (F.col(PICKUP) < ntz_literal(end + dt.timedelta(hours=1))))
+        .groupBy(F.col("PULocationID").alias("LocationID"), hour_start(F.col(PICKUP)).alias("hour_start"))
         .agg(_rows().alias("trips"))
     )
     return (

@@ -43,6 +43,17 @@ def test_report_reads_only_needed_columns(spark, small_dir):
     assert "total_amount" not in plan
 
 
+def test_hourly_series_filters_the_stored_pickup_time(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        plan = _plan(reports.zone_hour_series_filled(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line.split("PushedFilters: ")[1] for line in plan.splitlines() if "trip_records" in line]
+    assert len(pushed) == 2
+    assert all("GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01" in p and "LessThan(tpep_pickup_datetime,2024-07-01" in p for p in pushed), pushed
+
+
 def test_normalize_is_idempotent(spark, odd_dir):
     once = normalize_types(read_table(spark, odd_dir, "trip_records_legacy"))
     twice = normalize_types(once)
