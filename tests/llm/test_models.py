@@ -10,13 +10,14 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cabflow.llm import queries
 from cabflow.llm.language import identify_language, language_profiles
 from cabflow.llm.mixing import mix_sources, mixed_documents, targets
 from cabflow.llm.pieces import decode_pieces, encode_pieces
-from cabflow.llm.quality import assess_quality, rule_statistics
+from cabflow.llm.quality import STATISTICS, assess_quality, learn_quality, rule_statistics
 from cabflow.llm.suffix_tree import DEPTH, score_texts, score_words, short_contexts
 from cabflow.llm.token_count import count_tokens
 from cabflow.llm.toxicity import learn_grammar, score_toxicity
@@ -54,6 +55,16 @@ def test_quality_without_labels_keeps_what_passes_the_rules(odd):
     assert all(r.kept != r.base_failed for r in assess_quality(odd, labels).collect())
 
 
+def test_quality_learns_from_every_labelled_row(spark):
+    # Made-up statistics: the few bad documents, all symbols, have the largest hashes.
+    ids = spark.range(21000).withColumn("bad", F.row_number().over(Window.orderBy(F.xxhash64("id"))) > 20500)
+    usual = {name: F.lit(100) + F.col("id") % 7 for name in STATISTICS}
+    rows = ids.select(F.col("id").alias("doc_id"), "bad", *[c.alias(name) for name, c in usual.items()])
+    rows = rows.withColumn("n_symbols", F.when(F.col("bad"), 2000 + F.col("doc_id") % 997).otherwise(F.col("n_symbols"))).persist()
+    forest = learn_quality(rows.drop("bad"), rows.select("doc_id", (~F.col("bad")).cast("int").alias("quality")))
+    assert forest.longest > 0
+
+
 def test_quality_spares_good_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     found = dict(queries.quality(spark, mid_dir).where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
