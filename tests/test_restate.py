@@ -11,6 +11,7 @@ from cabflow.operators.enrich import enrich_hourly, enrich_vendor
 from cabflow.plans.repair import appended_runs, repair_processed
 from cabflow.plans.restate import before_and_after, daily_totals, take_in
 from cabflow.schema import TRIP_SCHEMA
+from cabflow.session import stored
 from cabflow.sources.sinks import append_trips
 from cabflow.sources.trips import load_trip_tables
 from tests.oracle import spark_rows
@@ -70,3 +71,12 @@ def test_repair_refuses_files_whose_run_is_unknown(spark, scratch):
     made_up(spark, [("a", 1, 1, 5.0)]).toPandas().to_parquet(f"{scratch}/copied.parquet")
     with pytest.raises(Exception, match="not written by a Spark job"):
         appended_runs(spark, f"{scratch}/copied.parquet").collect()
+
+
+def test_a_stored_table_opens_only_the_rows_asked_for(spark):
+    with stored(spark.range(100).selectExpr("id % 5 as part", "id"), "by-part", "part") as table:
+        assert table.columns == ["part", "id"]
+        assert table.where("part = 3").select("id").count() == 20
+        assert len(table.inputFiles()) >= 5
+        plan = table.where("part = 3")._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(part" in plan
