@@ -54,6 +54,23 @@ def test_files_of_different_layouts_load_together(spark, odd_dir, scratch):
     assert c_fee == base.agg(F.count("airport_fee")).first()[0]
 
 
+def test_files_of_one_layout_are_read_in_one_scan_and_bad_ones_start_no_job(spark, odd_dir, scratch):
+    rows = _base(spark, odd_dir).limit(30).toPandas()
+    names = {f"{scratch}/{n}.parquet": f"{n}.parquet" for n in ("a", "b (1)", "c%20d", "é")}
+    for n, path in enumerate(names, 1):
+        rows[:n].to_parquet(path, index=False, coerce_timestamps="us")
+    bad = f"{scratch}/bad.parquet"
+    with open(bad, "w") as fh:
+        fh.write("not parquet")  # made-up corrupt file for the test
+    spark.sparkContext.setJobGroup("bad file", "")
+    assert [p for p, _ in read_trip_files(spark, [bad]).rejects] == [bad]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("bad file")
+    trips = read_trip_files(spark, [*names, bad], names, landed_file="landed").trips
+    assert trips._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    found = {tuple(r) for r in trips.groupBy("landed", "source_file").count().collect()}
+    assert found == {(key, key, n) for n, key in enumerate(names.values(), 1)}
+
+
 def test_append_twice_doubles_rows(spark, odd_dir, scratch):
     df = _base(spark, odd_dir)
     dest = os.path.join(scratch, "processed")
