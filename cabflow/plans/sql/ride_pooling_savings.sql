@@ -10,7 +10,7 @@ gaps AS (
 ),
 numbered AS (
   SELECT PULocationID, DOLocationID,
-         sum(apart::INT) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY moment ROWS UNBOUNDED PRECEDING) AS chain
+         sum(apart::INT) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY moment) AS chain
   FROM gaps
 ),
 chains AS (SELECT PULocationID, DOLocationID, chain, count(*) AS n FROM numbered GROUP BY ALL)
