@@ -11,6 +11,8 @@ output folder under the session's shared checkpoint location; the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from cabflow.operators.arrivals import INGEST_PREFIX, notice_records
 from cabflow.operators.attach import sized_for_join
 from cabflow.operators.features import with_pickup_date
 from cabflow.schema import PICKUP, TRIP_COLUMN_NAMES, TRIP_IDENTITY_COLUMNS, TRIP_SCHEMA
-from cabflow.session import scratch_dir, stored
+from cabflow.session import scratch_dir
 from cabflow.sources.tables import read_taxi_zones
 from cabflow.streaming.sinks import (
     batch_dir,
@@ -30,6 +32,9 @@ from cabflow.streaming.sinks import (
 )
 from cabflow.streaming.sources import table_stream, trip_stream
 
+# Trips of one pickup date that a task takes.
+ROWS_PER_TASK = 500_000
+
 
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
     root = scratch_dir(spark, label)
@@ -102,27 +107,30 @@ def dedupe_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
     batch only reads what was written for its own dates.
     """
     spark = trips.sparkSession
-    trip_hash = F.xxhash64(*TRIP_IDENTITY_COLUMNS).alias("_trip")
+    trip_hash = F.xxhash64(*TRIP_IDENTITY_COLUMNS)
     written = T.StructType([*TRIP_SCHEMA.fields, T.StructField("pickup_date", T.DateType())])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*TRIP_IDENTITY_COLUMNS).agg(F.min_by("source_file", "_stream_order").alias("source_file"))
-        with stored(with_pickup_date(first), "stream-batch") as first:
-            dates = [r[0] for r in first.select("pickup_date").distinct().collect()]
-            new = first.select("*", trip_hash).alias("new")
-            try:
-                old = read_changelog(spark, dest, written).where(F.col("batch") != batch_id)
-                known = F.col("pickup_date").isin([d for d in dates if d])
-                old = old.where(known | F.col("pickup_date").isNull() if None in dates else known).select("*", trip_hash).alias("old")
-                same = F.col("new._trip") == F.col("old._trip")
-                for c in TRIP_IDENTITY_COLUMNS:
-                    same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-                new = new.join(old, same, "left_anti")
-            except Exception as exc:  # no trip written yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-            new = new.select(*TRIP_COLUMN_NAMES, "pickup_date").hint("rebalance", "pickup_date")
-            new.write.mode("overwrite").partitionBy("pickup_date").parquet(batch_dir(dest, batch_id))
+        dated = with_pickup_date(batch)
+        dates = dict(dated.groupBy("pickup_date").count().collect())
+        parts = math.ceil(max(dates.values(), default=1) / ROWS_PER_TASK)
+        # Copies share date and part, so trips are grouped where they are written from.
+        dated = dated.withColumn("_part", F.pmod(trip_hash, F.lit(parts))).repartition("pickup_date", "_part")
+        first = dated.groupBy("pickup_date", "_part", *TRIP_IDENTITY_COLUMNS)
+        new = first.agg(F.min_by("source_file", "_stream_order").alias("source_file"))
+        try:
+            old = read_changelog(spark, dest, written).where(F.col("batch") != batch_id)
+            known = F.col("pickup_date").isin([d for d in dates if d])
+            old = old.where(known | F.col("pickup_date").isNull() if None in dates else known).select("*", trip_hash.alias("_trip")).alias("old")
+            new = new.select("*", trip_hash.alias("_trip")).alias("new")
+            same = F.col("new._trip") == F.col("old._trip")
+            for c in TRIP_IDENTITY_COLUMNS:
+                same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+            new = new.join(old, same, "left_anti").hint("rebalance", "pickup_date")
+        except Exception as exc:  # no trip written yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        new.select(*TRIP_COLUMN_NAMES, "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(batch_dir(dest, batch_id))
 
     run_until_caught_up(trips, checkpoint, emit, output_mode="append")
     return read_changelog(spark, dest, written).select(*TRIP_COLUMN_NAMES)

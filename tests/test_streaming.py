@@ -73,6 +73,13 @@ def test_late_rows_are_diverted_not_lost(spark, odd_dir):
     assert sides[True] > 0 and sides[False] > 0
 
 
+def test_dedupe_in_parts_of_a_date_gives_the_same_trips(spark, small_dir, monkeypatch):
+    whole = jobs.stream_dedupe_trips(spark, small_dir)
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 5)
+    parts = jobs.stream_dedupe_trips(spark, small_dir)
+    assert parts.count() == whole.count() and parts.exceptAll(whole).isEmpty()
+
+
 def test_dedupe_across_files_and_restarts(spark, odd_dir, scratch):
     """The later copy of each trip has the smaller row number, in a second file."""
     trips = load_trip_tables(spark, odd_dir).where("VendorID = 1").limit(20).dropDuplicates(["tpep_pickup_datetime"]).collect()
