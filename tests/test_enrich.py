@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from cabflow.operators import attach
+from cabflow.operators.enrich import enrich_hourly, enrich_vendor
 from cabflow.plans import trips as plans
 from cabflow.plans.expected import expected_sql
+from cabflow.sources.trips import load_trip_tables
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -41,3 +44,13 @@ def test_matches_expected_sql(spark, mid_dir, name):
 def test_normalize_types_matches_expected_sql(spark, mid_dir):
     got = plans.normalize_legacy_types(spark, mid_dir)
     assert_same_rows(got, duck(mid_dir, expected_sql("normalize_types")))
+
+
+@pytest.mark.parametrize("job", [enrich_hourly, enrich_vendor])
+def test_rows_laid_out_for_writing_have_the_same_totals(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(attach, "ROWS_PER_PART", 500)
+    monkeypatch.setattr(attach, "fits_broadcast", lambda rows, schema, spark: rows < 1000)
+    laid_out = job(load_trip_tables(spark, odd_dir), lay_out="source_file")
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and plan.count("Exchange hashpartitioning(source_file") == 1
+    assert_same_rows(laid_out, duck(odd_dir, expected_sql(job.__name__)))
