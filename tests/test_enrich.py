@@ -8,6 +8,7 @@ from cabflow.operators import attach
 from cabflow.operators.enrich import enrich_hourly, enrich_vendor
 from cabflow.plans import trips as plans
 from cabflow.plans.expected import expected_sql
+from cabflow.plans.publish import lay_out_by_file
 from cabflow.sources.trips import load_trip_tables
 from tests.oracle import assert_same_rows, duck
 
@@ -54,3 +55,22 @@ def test_rows_laid_out_for_writing_have_the_same_totals(spark, odd_dir, monkeypa
     plan = laid_out._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and plan.count("Exchange hashpartitioning(source_file") == 1
     assert_same_rows(laid_out, duck(odd_dir, expected_sql(job.__name__)))
+
+
+@pytest.mark.parametrize("job", [enrich_hourly, enrich_vendor])
+def test_stored_trips_are_not_shuffled_again(spark, odd_dir, scratch, monkeypatch, job):
+    monkeypatch.setattr(attach, "ROWS_PER_PART", 500)
+    trips = lay_out_by_file(load_trip_tables(spark, odd_dir), f"{scratch}/landed")
+    for some in (trips, trips.distinct()):
+        plan = job(some, lay_out="source_file")._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "Exchange hashpartitioning" not in plan
+    assert_same_rows(job(trips, lay_out="source_file"), duck(odd_dir, expected_sql(job.__name__)))
+    assert trips.distinct().count() == load_trip_tables(spark, odd_dir).distinct().count()
+
+
+@pytest.mark.parametrize("job", [enrich_hourly, enrich_vendor])
+def test_zones_with_too_many_trips_for_a_task_have_the_same_totals(spark, odd_dir, scratch, monkeypatch, job):
+    monkeypatch.setattr(attach, "ROWS_PER_TASK", 20)
+    trips = load_trip_tables(spark, odd_dir)
+    for some in (trips, lay_out_by_file(trips, f"{scratch}/landed")):
+        assert_same_rows(job(some, lay_out="source_file"), duck(odd_dir, expected_sql(job.__name__)))
