@@ -6,6 +6,7 @@ import pytest
 
 from cabflow.operators import attach
 from cabflow.operators.enrich import enrich_hourly, enrich_vendor
+from cabflow.operators.features import with_pickup_date
 from cabflow.plans import trips as plans
 from cabflow.plans.expected import expected_sql
 from cabflow.plans.publish import lay_out_by_file
@@ -74,3 +75,11 @@ def test_zones_with_too_many_trips_for_a_task_have_the_same_totals(spark, odd_di
     trips = load_trip_tables(spark, odd_dir)
     for some in (trips, lay_out_by_file(trips, f"{scratch}/landed")):
         assert_same_rows(job(some, lay_out="source_file"), duck(odd_dir, expected_sql(job.__name__)))
+
+
+def test_trips_laid_out_by_date_are_shuffled_and_joined_once(spark, odd_dir):
+    laid_out = enrich_hourly(with_pickup_date(load_trip_tables(spark, odd_dir)), lay_out="pickup_date")
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+    columns = [c for c in laid_out.columns if c != "pickup_date"]
+    assert_same_rows(laid_out.select(*columns, "pickup_date"), duck(odd_dir, expected_sql("catalog_table")))
