@@ -30,6 +30,11 @@ def test_matches_expected_sql(spark, request, name, folder):
     assert_same_rows(CASES[name](spark, data_dir), duck(data_dir, expected_sql(name)))
 
 
+def test_months_are_read_from_the_names_of_files_not_of_rows(spark, odd_dir):
+    months = plans.enrich_hourly_by_batch(spark, odd_dir).select("batch")
+    assert "regexp_extract" not in months._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture()
 def by_file(spark, odd_dir, scratch):
     return plans.lay_out_by_file(load_trip_tables(spark, odd_dir), f"{scratch}/landed")
