publish_clean_trips: count each file's rows without validating them again

Symptom: The balance of each landed file validated every trip a second time only to count the valid ones, with a zone join and a date parse per row.
Evidence: On 0.01 GB the plans of the whole query had 8 exchanges and 7 broadcast joins, and the stages of the balance took about 6 s.
Fix: Repeats are the rows read that were neither quarantined nor published, so one aggregation over the file names of the three tables is enough.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1451 s, shuffle 8.28 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.89 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 9043 -> 5852 s, shuffle 50.02 -> 35.20 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 23.23 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1974 -> 1173 s, shuffle 8.17 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.89 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -318,6 +319,22 @@ def enrich_hourly_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(processed, files, ["source_file"]).select(*schema.fieldNames(), "batch")
 
 
+def balance_by_file(trips: DataFrame, quarantine: DataFrame, published: DataFrame) -> DataFrame:
+    """For each landed file the rows read, quarantined, removed as repeats and published.
+
+    Repeats are the rows read that are in neither table, so trips are only counted, not validated
+    again.  Valid rows that name no file all count as repeats, and invalid ones only as read.
+    """
+    tables = {"read": trips, "quarantined": quarantine, "published": published}
+    rows = reduce(DataFrame.union, [df.select("source_file", F.lit(name).alias("table")) for name, df in tables.items()])
+    counts = rows.groupBy("source_file").agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables])
+    of_file = lambda name: F.when(F.col("source_file").isNotNull(), F.col(name)).otherwise(0)
+    repeats = F.col("read") - F.col("quarantined") - of_file("published")
+    return counts.select(
+        "source_file", "read", of_file("quarantined").alias("quarantined"), repeats.alias("repeats"), of_file("published").alias("published")
+    )
+
+
 def publish_clean(trips: DataFrame, zones: DataFrame, dest: str, table: str) -> None:
     """Publish valid trips once each as ``table``, with pickup date, duration, fare rate and zone names.
 
@@ -333,13 +350,8 @@ def publish_clean(trips: DataFrame, zones: DataFrame, dest: str, table: str) ->
     clean = with_fare_per_minute(with_duration_seconds(with_pickup_date(clean))).drop("ride_duration_minutes")
     sinks.overwrite_by_date(with_zone_names(clean, zones, fields=["Borough", "Zone"]), f"{dest}/trips")
     sinks.register_table(spark, table, f"{dest}/trips")
-
-    per_file = lambda df, name: df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
-    read = checked.groupBy("source_file").agg(F.count(F.lit(1)).alias("read"), F.count_if("is_valid").alias("valid"))
-    balance = read.join(per_file(spark.read.parquet(f"{dest}/quarantine"), "quarantined"), "source_file", "left")
-    balance = balance.join(per_file(spark.table(table), "published"), "source_file", "left").fillna(0)
-    balance = balance.withColumn("repeats", F.col("valid") - F.col("published"))
-    balance.select("source_file", "read", "quarantined", "repeats", "published").write.mode("overwrite").parquet(f"{dest}/balance")
+    balance = balance_by_file(trips, spark.read.parquet(f"{dest}/quarantine"), spark.table(table))
+    balance.write.mode("overwrite").parquet(f"{dest}/balance")
 
 
 def publish_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

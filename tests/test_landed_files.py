@@ -122,3 +122,15 @@ def test_publish_balances_every_file(spark, odd_dir, scratch):
     assert sum(r.repeats for r in balance.values()) > 0
     one_day = table.where("pickup_date = date'2024-03-05'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in one_day
+
+
+def test_balance_reads_only_the_names_of_files(spark, scratch):
+    # Made-up trips: file a has a repeat and an invalid row, and so have the rows without a file.
+    rows = [(file, vendor) for file in ("a", None) for vendor in (1, 1, None)] + [("b", None)]
+    spark.createDataFrame(rows, "source_file string, VendorID bigint").write.parquet(f"{scratch}/trips")
+    trips = spark.read.parquet(f"{scratch}/trips")
+    balance = plans.balance_by_file(trips, trips.where("VendorID is null"), trips.where("VendorID = 1").distinct())
+    assert {tuple(r) for r in balance.collect()} == {("a", 3, 1, 1, 1), ("b", 1, 1, 0, 0), (None, 3, 0, 2, 0)}
+    balance = plans.balance_by_file(trips, trips, trips)
+    plan = balance._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<source_file:string>") == 3
