publish_clean_trips: shuffle trips by day before columns are added

Symptom: Clean trips were shuffled to the tasks that write their day with zone names, duration and fare rate already attached.
Evidence: That shuffle wrote 534 MB for 4.2 million trips on 0.11 GB, and all shuffles 82 MB on 0.01 GB.
Fix: Trips are shuffled with their pickup date only; the other columns are worked out in the tasks that write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1451 s, shuffle 8.28 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.89 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 9043 -> 5852 s, shuffle 50.02 -> 35.20 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 23.23 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1974 -> 1173 s, shuffle 8.17 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.89 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -347,8 +347,10 @@ def publish_clean(trips: DataFrame, zones: DataFrame, dest: str, table: str) ->
     checked = quality.with_validation(trips, zones)
     checked.where("not is_valid").drop("is_valid").write.mode("overwrite").parquet(f"{dest}/quarantine")
     clean = quality.dedupe_trips(checked.where("is_valid").select(*TRIP_COLUMN_NAMES))
-    clean = with_fare_per_minute(with_duration_seconds(with_pickup_date(clean))).drop("ride_duration_minutes")
-    sinks.overwrite_by_date(with_zone_names(clean, zones, fields=["Borough", "Zone"]), f"{dest}/trips")
+    # Trips move to the tasks that write their day before columns are added, which are then not shuffled.
+    clean = with_pickup_date(clean).hint("rebalance", "pickup_date")
+    clean = with_fare_per_minute(with_duration_seconds(clean)).drop("ride_duration_minutes")
+    sinks.overwrite_by_date(with_zone_names(clean, zones, fields=["Borough", "Zone"]), f"{dest}/trips", laid_out=True)
     sinks.register_table(spark, table, f"{dest}/trips")
     balance = balance_by_file(trips, spark.read.parquet(f"{dest}/quarantine"), spark.table(table))
     balance.write.mode("overwrite").parquet(f"{dest}/balance")

@@ -134,3 +134,14 @@ def test_balance_reads_only_the_names_of_files(spark, scratch):
     balance = plans.balance_by_file(trips, trips, trips)
     plan = balance._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<source_file:string>") == 3
+
+
+def test_publish_shuffles_trips_without_added_columns(spark, odd_dir, scratch, monkeypatch):
+    written = []
+    overwrite = plans.sinks.overwrite_by_date
+    monkeypatch.setattr(plans.sinks, "overwrite_by_date", lambda df, *args, **kinds: (written.append((df, kinds)), overwrite(df, *args, **kinds)))
+    plans.publish_clean(load_trip_tables(spark, odd_dir), read_taxi_zones(spark, odd_dir), f"{scratch}/clean", "shuffle_probe")
+    [(trips, kinds)] = written
+    added, _, moved = trips._jdf.queryExecution().optimizedPlan().toString().partition("RebalancePartitions [pickup_date")
+    assert kinds == {"laid_out": True} and moved
+    assert "Join" in added and "fare_per_minute" in added and "fare_per_minute" not in moved
