@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.functions.paths import file_month
 from cabflow.operators import quality
 from cabflow.plans import quality as plans
 from cabflow.plans.expected import expected_sql
@@ -55,3 +56,20 @@ def test_removed_per_file_adds_up(spark, odd_dir, scratch):
     kept = spark.read.parquet(f"{scratch}/dedup").count()
     removed = report.agg(F.sum("removed")).first()[0]
     assert kept + removed == trips.count()
+
+
+def test_month_of_a_file_is_parsed_once(spark):
+    cases = [
+        ("yellow_tripdata_2024-02.parquet", "2024-02-29 23:59:59", False),
+        ("yellow_tripdata_2024-02.parquet", "2024-03-01 00:00:00", True),
+        ("yellow_tripdata_2024-02.parquet", None, False),
+        ("yellow_tripdata_2024-13.parquet", "2024-03-01 00:00:00", False),
+        ("other.parquet", "2024-03-01 00:00:00", False),
+        (None, "2024-03-01 00:00:00", False),
+    ]
+    df = spark.createDataFrame(cases, "file string, pickup string, outside boolean")
+    got = df.withColumn("found", quality.outside_file_month(F.col("pickup").cast("timestamp_ntz"), F.col("file")))
+    assert got.where("found is distinct from outside").count() == 0
+    once = df.select(file_month(F.col("file")).alias("month"))
+    names = lambda x: x._jdf.queryExecution().analyzed().toString().count("yellow_tripdata_")
+    assert names(got) == names(once)
