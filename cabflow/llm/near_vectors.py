@@ -49,12 +49,15 @@ def _level(rows: np.ndarray) -> np.ndarray:
     near = _nearest(rows, NEAR)
     every = np.arange(len(rows))
     links, used = np.tile(every[:, None], (1, 2 * LINKS)).astype(np.int32), np.zeros(len(rows), np.int64)
+    linked = np.zeros((len(rows), LINKS, rows.shape[1]), rows.dtype)
     for column in near.T:
-        own = np.einsum("ij,ij->i", rows, rows[column])
-        between = np.einsum("ij,ikj->ik", rows[column], rows[links[:, :LINKS]])
+        new = rows[column]
+        own = np.einsum("ij,ij->i", rows, new)
+        between = np.einsum("ij,ikj->ik", new, linked)
         between[np.arange(LINKS) >= used[:, None]] = -np.inf
         take = (column != every) & (used < LINKS) & (own > between.max(axis=1))
         links[every[take], used[take]] = column[take]
+        linked[every[take], used[take]] = new[take]
         used[take] += 1
     source, target = np.repeat(every, LINKS), links[:, :LINKS].ravel()
     source, target = source[source != target], target[source != target]
