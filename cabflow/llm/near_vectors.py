@@ -272,11 +272,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", ve
     links = staged(work.mapInArrow(look_up, f"id {kind}, links long, near {kind}"), "near")
     discard(graphs)
     groups = connected(links.select(F.col("id").alias("a"), F.col("near").alias("b")))
+    columns = ["id", "n_links", "component_id"]
     placed = (
-        nodes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        nodes.select("id", "copies", "label", F.when(F.col("copies") > 1, F.col("vector")).alias("vector"))
+        .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(groups, "id", "left")
-        .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select("id", "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    found = rows.where("usable").join(placed, ["label", "vector"]).select("id", "n_links", "component_id")
+    placed = staged(placed, "placed")
+    # A row without copies is its node. Only copies are looked up by their vector, in a table that is broadcast if it is small.
+    repeated = staged(placed.where("vector is not null").drop("id"), "repeated")
+    copies = rows.where("usable").join(repeated, ["label", "vector"])
+    found = placed.where("vector is null").select(*columns).union(copies.select(*columns))
     alone = rows.where("not usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return found.union(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id)

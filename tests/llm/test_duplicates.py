@@ -101,6 +101,25 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == wanted
 
 
+def test_only_repeated_vectors_are_looked_up_by_value(spark):
+    rng = np.random.default_rng(3)
+    single = [(100 + i, x.tolist(), 0) for i, x in enumerate(rng.normal(size=(3000, 8)))]
+    a, b, c = np.eye(8)[:3].tolist()
+    # Copies, also with one id twice, the same id for two vectors, and zeros of either sign.
+    odd = [(1, a, 1), (2, a, 1), (2, a, 1), (3, b, 1), (3, c, 1), (4, [-0.0, *c[1:]], 1), (5, a, 2), (None, a, 1), (6, None, 1)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        found = near_vectors(spark.createDataFrame(single + odd, "vec_id long, embedding array<double>, label int"), least=0.9999)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    got = sorted(tuple(r)[:3] for r in found.where("vec_id < 100 or vec_id is null").collect() if r.vec_id)
+    assert got == [(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+    assert found.count() == len(single) + len(odd)
+
+
 def test_vectors_out_of_the_graphs_reach_are_found():
     rows = np.repeat(np.eye(20), 3, axis=0)
     alone = np.tile(np.arange(60, dtype=np.int32)[:, None], (1, 2 * LINKS))
